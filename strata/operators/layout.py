@@ -23,11 +23,19 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     writer.saveAsTable(table)
 
 
-def write_sorted(df: DataFrame, path: str, partition_by: str, sort_by: list[str]) -> None:
-    """Write partitioned by ``partition_by``, rows clustered by ``sort_by`` inside
-    each task (no global sort), so runs of equal values compress well."""
-    (df.sortWithinPartitions(partition_by, *sort_by).write.mode("overwrite")
-     .partitionBy(partition_by).parquet(path))
+def write_sorted(df: DataFrame, path: str, partition_by: str | None,
+                 sort_by: list[str]) -> None:
+    """Write (partitioned by ``partition_by`` if given) with rows clustered by
+    ``sort_by`` inside each task, so runs of equal values compress well.
+
+    There is no global sort and no shuffle: each task sorts its own rows.
+    """
+    lead = [partition_by] if partition_by else []
+    ordered = df.sortWithinPartitions(*lead, *sort_by) if lead or sort_by else df
+    writer = ordered.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def file_stats(spark: SparkSession, path: str, table: str) -> DataFrame:
