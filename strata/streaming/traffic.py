@@ -103,7 +103,7 @@ def sessions(events: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> Data
     for k in keys:
         cond = F.col(k).isNotNull()
         known = cond if known is None else known & cond
-    grouped = events.where(known).groupBy(F.session_window("event_timestamp", gap).alias("s"),
+    grouped = events.where(_above_watermark(known)).groupBy(F.session_window("event_timestamp", gap).alias("s"),
                                           *keys)
     return grouped.agg(F.count(F.lit(1)).alias("num_events")).select(
         *keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
@@ -204,13 +204,16 @@ def end_of_input_marker(spark: SparkSession, path: str, when: dt.datetime) -> No
     spark.createDataFrame(row, TRAFFIC_LOG).write.mode("append").parquet(path)
 
 
-def without_control(events: DataFrame) -> DataFrame:
-    """Drop control records after the watermark has seen them.
+def _above_watermark(cond: Column) -> Column:
+    """A filter condition that stays above the watermark operator.
 
-    The condition deliberately refers to the event-time column: Spark pushes
-    filters that do not through the watermark operator, which would hide
-    the control record from it.
+    Spark moves filters that do not refer to the event-time column below the
+    watermark, so rows they drop would no longer advance it; wrapping the
+    condition in a test of the event-time column keeps it where it is.
     """
-    real = F.when(F.col("event_timestamp").isNotNull(), F.col("record_offset") >= 0) \
-        .otherwise(F.lit(False))
-    return events.where(real)
+    return F.when(F.col("event_timestamp").isNotNull(), cond).otherwise(F.lit(False))
+
+
+def without_control(events: DataFrame) -> DataFrame:
+    """Drop control records after the watermark has seen them."""
+    return events.where(_above_watermark(F.col("record_offset") >= 0))
