@@ -78,8 +78,7 @@ def backfill_dimension(df: DataFrame, key: str, period_col: str, measures: list[
     shuffle).
     """
     measure, thresholds, default = tier
-    if only is not None:
-        df = df.where(F.col(period_col) <= only)
+    df = df.where(F.col(period_col) <= (only if only is not None else end))
     rows = df.select(
         key,
         F.struct(F.col(period_col).cast("int").alias("p"),
@@ -185,8 +184,7 @@ def backfill_items(items: DataFrame, key: str, period_col: str, item_fields: lis
     give each snapshot, ``flatten`` its item list.  No driver loop.
     """
     thresholds, default = tier
-    if only is not None:
-        items = items.where(F.col(period_col) <= only)
+    items = items.where(F.col(period_col) <= (only if only is not None else end))
     per_period = (items.groupBy(key, period_col)
                   .agg(F.sort_array(F.collect_list(F.struct(
                       F.col(sort_field).alias("_s"),

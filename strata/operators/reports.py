@@ -69,7 +69,7 @@ def rolling_metrics(daily: DataFrame, keys: list[str], date: str, count: str,
     return out.where(F.col("_total") > min_total).drop("_total")
 
 
-def best_rolling_stretch(df: DataFrame, keys: list[str], order: list[str], measure: str,
+def best_rolling_stretch(df: DataFrame, keys: list[str], order: list, measure: str,
                          n: int) -> DataFrame:
     """Largest sum of ``measure`` over any ``n`` consecutive rows per key, and row count."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(n - 1), 0)
@@ -78,7 +78,7 @@ def best_rolling_stretch(df: DataFrame, keys: list[str], order: list[str], measu
                                 F.max("_s").alias("best")))
 
 
-def longest_streak(df: DataFrame, keys: list[str], order: list[str], condition: Column
+def longest_streak(df: DataFrame, keys: list[str], order: list, condition: Column
                    ) -> DataFrame:
     """Longest run of consecutive rows meeting ``condition`` per key (0 if none).
 
