@@ -24,3 +24,8 @@ def classify(measure, thresholds, default: str) -> Column:
         cond = measure > F.lit(limit)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def classify_tiers(df, measure: str, thresholds, default: str, out: str = "tier"):
+    """``df`` with a tier column from ``measure`` (see :func:`classify`)."""
+    return df.withColumn(out, classify(measure, thresholds, default))

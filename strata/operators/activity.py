@@ -61,6 +61,18 @@ def cumulate_activity(prev: DataFrame | None, today: DataFrame, keys: list[str],
         F.lit(day).alias(date))
 
 
+def activity_map(per_dim: DataFrame, keys: list[str], dim: str,
+                 dates: str = "dates_active") -> DataFrame:
+    """Per-dimension date lists folded into one map per key (dimension -> dates).
+
+    A NULL dimension value cannot be a map key, so it is stored under the
+    text ``"null"``.
+    """
+    entry = F.struct(F.coalesce(F.col(dim).cast("string"), F.lit("null")).alias("k"),
+                     F.col(dates).alias("v"))
+    return per_dim.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(dates))
+
+
 def datelist_to_bits(dates: str, as_of: str, width: int = 32) -> Column:
     """Bit (width - 1 - k) set when the key was active ``k`` days before ``as_of``.
 

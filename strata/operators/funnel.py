@@ -9,7 +9,8 @@ from strata.functions.dates import utc_date
 
 
 def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target: str,
-                      min_hits: int = 100, identity: list[str] | None = None) -> DataFrame:
+                      min_hits: int = 100, identity: list[str] | None = None,
+                      include_terminal: bool = False) -> DataFrame:
     """Per ``step`` value: hits followed strictly later the same UTC day by another
     hit of the same user (``num_hits``) and the share followed by the target.
 
@@ -18,7 +19,9 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
     former and converts if it is before the latter.  The aggregate is
     combined map-side and joined back on (user, day), so a hot user-day is
     split by adaptive skew handling rather than gathered in one window task.
-    Keeps steps with a positive rate and more than ``min_hits`` hits.
+    Keeps steps with a positive rate and more than ``min_hits`` hits.  With
+    ``include_terminal`` each user's last hit of the day also counts in the
+    denominator (it can never convert).
     """
     identity = identity or [step, user, ts]
     hits = (events.where(F.col(user).isNotNull())
@@ -29,7 +32,8 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
                     F.max(F.when(F.col(step) == target, F.col(ts))).alias("_last_target")))
     joined = hits.join(per_day, [user, "_day"])
     counted = (joined.groupBy(step)
-               .agg(F.count_if(F.col(ts) < F.col("_last")).alias("num_hits"),
+               .agg((F.count(F.lit(1)) if include_terminal
+                     else F.count_if(F.col(ts) < F.col("_last"))).alias("num_hits"),
                     F.count_if(F.col(ts) < F.col("_last_target")).alias("_converted")))
     return (counted.where(F.col("num_hits") > min_hits)
             .select(step, "num_hits",

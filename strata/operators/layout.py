@@ -12,11 +12,15 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     partitioned), so later joins on ``key`` between tables with the same bucket
     count read co-located files and need no shuffle.
 
-    Rows are first hash-partitioned on the key into ``buckets`` tasks (the
-    same hash the bucketing uses), so each bucket is one file per partition
-    folder instead of one per writing task.
+    Rows are first hash-partitioned on the key into a multiple of
+    ``buckets`` tasks (at least the session's shuffle width).  Spark hashes
+    the same way for both, so every task holds rows of exactly one bucket:
+    the write runs with full parallelism and each bucket gets one file per
+    task that feeds it instead of one per writing task.
     """
-    writer = (df.repartition(buckets, key).write.mode("overwrite")
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = buckets * max(1, width // buckets)
+    writer = (df.repartition(tasks, key).write.mode("overwrite")
               .bucketBy(buckets, key).sortBy(*(sort_by or [key])).option("path", path))
     if partition_by:
         writer = writer.partitionBy(partition_by)

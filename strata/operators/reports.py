@@ -45,7 +45,7 @@ def classify_by_rules(col: str, rules: list[tuple[str, str]]) -> Column:
 
 
 def rolling_metrics(daily: DataFrame, keys: list[str], date: str, count: str,
-                    min_total: int) -> DataFrame:
+                    min_total: int, frame: str = "rows") -> DataFrame:
     """Rolling sums and shares over each series of daily counts.
 
     Frames count rows, not days: this week is the current and 6 previous
@@ -53,15 +53,22 @@ def rolling_metrics(daily: DataFrame, keys: list[str], date: str, count: str,
     are of the series' calendar month and of its whole total; the running
     total is the sum so far.  Series with total above ``min_total`` are kept.
     A series has one row per active day, so each window partition is small.
+    With ``frame="days"`` the weeks are calendar days instead: this week the
+    day and the 6 before it, the previous week the 7 days before that.
     """
     ordered = Window.partitionBy(*keys).orderBy(date)
+    if frame == "days":
+        by_day = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(date)))
+        this_week, last_week = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
+    else:
+        this_week, last_week = ordered.rowsBetween(-6, 0), ordered.rowsBetween(-13, -6)
     whole = Window.partitionBy(*keys)
     month = Window.partitionBy(*keys, F.trunc(date, "month"))
     c = F.col(count)
     out = daily.select(
         *keys, date, c,
-        F.sum(c).over(ordered.rowsBetween(-6, 0)).alias("weekly_rolling_count"),
-        F.sum(c).over(ordered.rowsBetween(-13, -6)).alias("previous_weekly_rolling_count"),
+        F.sum(c).over(this_week).alias("weekly_rolling_count"),
+        F.sum(c).over(last_week).alias("previous_weekly_rolling_count"),
         F.sum(c).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("rolling_total"),
         (c / F.sum(c).over(month)).alias("pct_of_month"),
         (c / F.sum(c).over(whole)).alias("pct_of_total"),
@@ -91,3 +98,20 @@ def longest_streak(df: DataFrame, keys: list[str], order: list, condition: Colum
                      F.sum((~ok).cast("int")).over(w).alias("_run"))
     per_run = runs.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"))
     return per_run.groupBy(*keys).agg(F.max("_len").cast("bigint").alias("longest_streak"))
+
+
+def leaders(report: DataFrame, level: str, measures: list[str], tie_break: list[str]) -> DataFrame:
+    """The top row of each aggregation level for each measure (ties by ``tie_break``).
+
+    One row per (level, measure) that has a value; the window runs per level
+    over the already aggregated report, which is small.
+    """
+    out = None
+    for m in measures:
+        w = Window.partitionBy(level).orderBy(F.col(m).desc_nulls_last(),
+                                              *[F.col(c).asc_nulls_last() for c in tie_break])
+        top = (report.where(F.col(m).isNotNull())
+               .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+               .drop("_rank").withColumn("measure", F.lit(m)))
+        out = top if out is None else out.unionByName(top)
+    return out

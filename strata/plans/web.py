@@ -456,8 +456,12 @@ def ingest_web_events(spark: SparkSession, data_dir: str, day=None) -> DataFrame
               .when(F.col("url").isNull() | (F.col("url") == ""), "url missing"))
     marked = typed.withColumn("_reason", reason).drop("_type_errors")
     store = _store(spark, data_dir)
+    # Quarantined rows are kept per UTC event date (NULL when the time is
+    # missing), so a rerun of one day replaces only that day's rejects.
     store.write(marked.where(F.col("_reason").isNotNull())
-                .withColumnRenamed("_reason", "reason"), "web_events_quarantine")
+                .withColumnRenamed("_reason", "reason")
+                .withColumn("event_date", utc_date(TS)), "web_events_quarantine",
+                partition_by="event_date")
     good = marked.where(F.col("_reason").isNull()).drop("_reason") \
         .withColumn("event_date", utc_date(TS))
     store.write(good.select(*INGEST_COLUMNS), "web_events_clean", partition_by="event_date")
