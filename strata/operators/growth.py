@@ -98,26 +98,34 @@ def retention_from_states(states: DataFrame, date: str = "date") -> DataFrame:
 
 
 def retention_curve(activity: DataFrame, user: str, end: dt.date,
-                    date: str = "date") -> DataFrame:
+                    date: str = "date", cohort=None) -> DataFrame:
     """The same J-curve without materialising a row per user and day.
 
     Users counted at k days since first activity are those whose first day is
     at most ``end - k`` (cohort sizes, one row per first day); active ones are
     the active (user, day) pairs at distance k.  Work is proportional to the
-    active pairs, not to users times days.
+    active pairs, not to users times days.  ``cohort`` (a function of the
+    first-activity date column, e.g. its week) splits the curve by cohort,
+    returned as ``cohort``.
     """
     acts = activity.where(F.col(date) <= F.lit(end))
     per_user = acts.groupBy(user).agg(F.sort_array(F.collect_list(date)).alias("_days"))
     first = F.col("_days")[0]
-    active = (per_user.select(F.explode(F.transform(
+    group = [cohort(first).alias("cohort")] if cohort is not None else []
+    gcols = ["cohort"] if cohort is not None else []
+    active = (per_user.select(*group, F.explode(F.transform(
         "_days", lambda d: F.datediff(d, first))).alias("k"))
-        .groupBy("k").agg(F.count(F.lit(1)).alias("active_users")))
+        .groupBy(*gcols, "k").agg(F.count(F.lit(1)).alias("active_users")))
     cohorts = per_user.groupBy(first.alias("first")).agg(F.count(F.lit(1)).alias("size"))
-    users = (cohorts.select(F.explode(F.sequence(F.lit(0), F.datediff(F.lit(end), "first")))
+    if cohort is not None:
+        cohorts = cohorts.withColumn("cohort", cohort(F.col("first")))
+    users = (cohorts.select(*gcols, F.explode(F.sequence(F.lit(0),
+                                                         F.datediff(F.lit(end), "first")))
                             .alias("k"), "size")
-             .groupBy("k").agg(F.sum("size").alias("num_users")))
-    joined = users.join(active, "k", "left")
+             .groupBy(*gcols, "k").agg(F.sum("size").alias("num_users")))
+    joined = users.join(active, gcols + ["k"], "left")
     return joined.select(
+        *gcols,
         F.col("k").cast("int").alias("days_since_first_active"),
         F.col("num_users").cast("bigint").alias("num_users"),
         (F.coalesce(F.col("active_users"), F.lit(0)) / F.col("num_users")).alias("pct_active"))

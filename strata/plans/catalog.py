@@ -36,6 +36,8 @@ QUERIES = {
     "device_user_rollup": web.device_user_rollup,
     "ingest_web_events": web.ingest_web_events,
     "host_daily_visitors_approx": web.host_daily_visitors_approx,
+    "host_weekly_visitors_approx": web.host_weekly_visitors_approx,
+    "retention_by_cohort_week": web.retention_by_cohort_week,
     "daily_web_refresh": web.daily_web_refresh,
     # actors
     "actors_cumulate_year": actors.actors_cumulate_year,

@@ -321,6 +321,16 @@ def retention_curve(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
     return _retention(_user_activity(ev), USER, end)
 
 
+def retention_by_cohort_week(spark: SparkSession, data_dir: str, end=None) -> DataFrame:
+    """The J-curve per weekly cohort (users grouped by the Monday of their first
+    active week), to see whether newer cohorts retain better."""
+    ev = web_events(spark, data_dir)
+    end = _resolve_day(ev, end)
+    curve = _retention(_user_activity(ev), USER, end,
+                       cohort=lambda first: F.date_trunc("week", first).cast("date"))
+    return curve.withColumnRenamed("cohort", "cohort_week")
+
+
 # --- funnels and dashboards ---------------------------------------------------
 
 def url_funnel_conversion(spark: SparkSession, data_dir: str, min_hits: int = 100,
@@ -490,6 +500,22 @@ def host_daily_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 1
                        F.hll_sketch_estimate("visitor_sketch").alias("approx_visitors"))
 
 
+def host_weekly_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 14
+                                ) -> DataFrame:
+    """Approximate distinct visitors per host and week (weeks start on Monday),
+    merged from the stored daily sketches without rescanning the events."""
+    store = _store(spark, data_dir)
+    if store.read("host_daily_visitor_sketches") is None:
+        host_daily_visitors_approx(spark, data_dir, lg_k)
+    daily = store.read("host_daily_visitor_sketches")
+    weekly = daily.groupBy("host", F.date_trunc("week", "event_date").cast("date")
+                           .alias("week_start")).agg(
+        F.sum("num_hits").alias("num_hits"),
+        F.hll_union_agg("visitor_sketch").alias("_sketch"))
+    return weekly.select("host", "week_start", "num_hits",
+                         F.hll_sketch_estimate("_sketch").alias("approx_visitors"))
+
+
 # --- the daily job ------------------------------------------------------------
 
 def daily_web_refresh(spark: SparkSession, data_dir: str, day=None) -> DataFrame:

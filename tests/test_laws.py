@@ -161,3 +161,19 @@ def test_approximate_visitors_within_bounds(spark, sf_mid):
     bad = joined.where(F.when(F.col("exact") >= 100, err > 0.05 * F.col("exact"))
                        .otherwise(err > 2))
     assert bad.count() == 0
+
+
+def test_weekly_sketch_merge_within_bounds(spark, sf_mid):
+    approx = web.host_weekly_visitors_approx(spark, sf_mid)
+    events = read_table(spark, sf_mid, "web_events")
+    exact = events.groupBy("host", F.date_trunc("week", utc_date("event_time")).cast("date")
+                           .alias("week_start")).agg(F.count_distinct("user_id").alias("exact"),
+                                                     F.count(F.lit(1)).alias("hits"))
+    joined = approx.join(exact, [approx["host"].eqNullSafe(exact["host"]),
+                                 approx["week_start"] == exact["week_start"]])
+    assert joined.count() == approx.count() == exact.count()
+    err = F.abs(F.col("approx_visitors") - F.col("exact"))
+    bad = joined.where((F.col("num_hits") != F.col("hits"))
+                       | F.when(F.col("exact") >= 100, err > 0.05 * F.col("exact"))
+                       .otherwise(err > 2))
+    assert bad.count() == 0
