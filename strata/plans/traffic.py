@@ -21,7 +21,7 @@ from strata.sources.tables import read_table
 from strata.streaming.traffic import (PARSED_COLUMNS, batch_partition_writer,
                                       end_of_input_marker, geo_enrich, parse_records,
                                       parsed_events, read_log_stream, run_stream, session_stats,
-                                      sessions, to_json_records, window_counts, with_event_time,
+                                      sessions, sessions_bucketed, to_json_records, window_counts, with_event_time,
                                       without_control)
 
 END_OF_INPUT = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
@@ -122,6 +122,12 @@ def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_stats(ip_host_sessions(spark, data_dir), "host")
 
 
+def ip_host_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sessions over the whole log in batch, merged from 5-minute buckets
+    so a crawler IP does not gather all its events in one task."""
+    return sessions_bucketed(parsed_log(spark, data_dir), ["ip", "host"])
+
+
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same parsing applied to the log in batch."""
     return parsed_events(read_table(spark, data_dir, "traffic_log"))

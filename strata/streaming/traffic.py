@@ -110,6 +110,34 @@ def sessions(events: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> Data
         "num_events")
 
 
+def sessions_bucketed(events: DataFrame, keys: list[str], gap_minutes: int = 5) -> DataFrame:
+    """The same sessions as :func:`sessions`, robust to a hot key.
+
+    Events closer than the gap always share a session, so the events of each
+    (keys, gap-long bucket) are first combined map-side into (first, last,
+    count).  A session window whose gap for each bucket is its own span plus
+    the gap then merges buckets exactly as the events would merge: a key
+    with a third of all events still yields at most one row per bucket.
+    """
+    known = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        known = cond if known is None else known & cond
+    gap = f"{gap_minutes} minutes"
+    buckets = (events.where(_above_watermark(known))
+               .groupBy(*keys, F.window("event_timestamp", gap).alias("_b"))
+               .agg(F.min("event_timestamp").alias("_first"),
+                    F.max("event_timestamp").alias("_last"),
+                    F.count(F.lit(1)).alias("_n")))
+    micros = F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_minutes * 60_000_000)
+    span = F.make_interval(secs=(micros.cast("decimal(20,0)") / F.lit(1_000_000))
+                           .cast("decimal(18,6)"))
+    grouped = buckets.groupBy(*keys, F.session_window("_first", span).alias("s"))
+    return grouped.agg(F.sum("_n").alias("num_events")).select(
+        *keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        "num_events")
+
+
 def session_stats(sessions_df: DataFrame, by: str = "host") -> DataFrame:
     """Number of sessions and mean events per session for each ``by`` value."""
     return sessions_df.groupBy(by).agg(F.count(F.lit(1)).alias("num_sessions"),

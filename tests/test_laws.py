@@ -177,3 +177,11 @@ def test_weekly_sketch_merge_within_bounds(spark, sf_mid):
                        | F.when(F.col("exact") >= 100, err > 0.05 * F.col("exact"))
                        .otherwise(err > 2))
     assert bad.count() == 0
+
+
+def test_bucketed_sessions_equal_event_sessions(spark, sf_mid, odd_dir):
+    from strata.streaming.traffic import sessions, sessions_bucketed
+    for folder in (sf_mid, odd_dir):
+        parsed = traffic.parsed_log(spark, folder)
+        assert same_rows(sessions(parsed, ["ip", "host"]),
+                         sessions_bucketed(parsed, ["ip", "host"]))
