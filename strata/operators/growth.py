@@ -68,7 +68,8 @@ def growth_accounting_step(prev: DataFrame | None, today: DataFrame, user: str,
     cur = today.select(user).distinct().withColumn("_today", F.lit(True)).alias("c")
     if prev is None:
         return cur.select(user, F.lit(day).alias("first_active_date"),
-                          F.lit(day).alias("last_active_date"), F.lit("New").alias("daily_active_state"),
+                          F.lit(day).alias("last_active_date"),
+                          F.lit("New").alias("daily_active_state"),
                           F.lit("New").alias("weekly_active_state"),
                           F.array(F.lit(day)).alias("dates_active"), F.lit(day).alias(date))
     p = prev.select(user, "first_active_date", "last_active_date", "dates_active").alias("p")

@@ -109,7 +109,8 @@ def experiment_readout(spark: SparkSession, data_dir: str, experiment: str = EXP
     z = F.try_divide(m1 - m2, F.sqrt(pooled * (1 - pooled) * (1.0 / n1 + 1.0 / n2)))
     se2 = v1 / n1 + v2 / n2
     t = F.try_divide(m1 - m2, F.sqrt(se2))
-    dof = F.try_divide(se2 * se2, (v1 / n1) * (v1 / n1) / (n1 - 1) + (v2 / n2) * (v2 / n2) / (n2 - 1))
+    dof = F.try_divide(se2 * se2,
+                       (v1 / n1) * (v1 / n1) / (n1 - 1) + (v2 / n2) * (v2 / n2) / (n2 - 1))
     is_rate = F.col("metric") == "converted"
     stat = F.when(is_rate, z).otherwise(t)
     out = cells_.select(

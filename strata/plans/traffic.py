@@ -21,8 +21,8 @@ from strata.sources.tables import read_table
 from strata.streaming.traffic import (PARSED_COLUMNS, batch_partition_writer,
                                       end_of_input_marker, geo_enrich, parse_records,
                                       parsed_events, read_log_stream, run_stream, session_stats,
-                                      sessions, sessions_bucketed, to_json_records, window_counts, with_event_time,
-                                      without_control)
+                                      sessions, sessions_bucketed, to_json_records,
+                                      window_counts, with_event_time, without_control)
 
 END_OF_INPUT = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
 

@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.dates import on_day, utc_date
-from strata.functions.tiers import QUALITY_DEFAULT, QUALITY_TIERS
 from strata.operators.activity import (activity_snapshot, cumulate_activity, daily_activity,
                                        day_counts, month_arrays, upsert_positions)
 from strata.operators.dimensions import (backfill_dimension, backfill_items,
