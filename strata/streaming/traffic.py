@@ -104,8 +104,7 @@ def sessions(events: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> Data
         cond = F.col(k).isNotNull()
         known = cond if known is None else known & cond
     grouped = events.where(_above_watermark(known)).groupBy(
-        F.session_window("event_timestamp", gap).alias("s"),
-                                          *keys)
+        F.session_window("event_timestamp", gap).alias("s"), *keys)
     return grouped.agg(F.count(F.lit(1)).alias("num_events")).select(
         *keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
         "num_events")
