@@ -26,6 +26,7 @@ def sorted_layout_write(spark: SparkSession, data_dir: str,
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
     write_sorted(_events_by_date(spark, data_dir), path, "event_date", sort_by or DEFAULT_SORT)
+    store.mark_built("web_events_sorted")
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
@@ -33,8 +34,9 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and rows of the clustered web-events table."""
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
-    if store.read("web_events_sorted") is None:
+    if not store.built_here("web_events_sorted"):
         write_sorted(_events_by_date(spark, data_dir), path, "event_date", DEFAULT_SORT)
+        store.mark_built("web_events_sorted")
     rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("num_rows"))
     return file_stats(spark, path, "web_events_sorted").crossJoin(rows)
 

@@ -28,7 +28,8 @@ def bucketed_match_tables(spark: SparkSession, data_dir: str, buckets: int = BUC
     """
     store = TableStore.for_source(spark, data_dir)
     names = _table_names(store)
-    if not rebuild and all(spark.catalog.tableExists(n) for n in names.values()):
+    if not rebuild and store.built_here("matches_bucketed") and all(
+            spark.catalog.tableExists(n) for n in names.values()):
         return names
     matches = read_table(spark, data_dir, "matches").withColumn(
         "completion_day", utc_date("completion_date"))
@@ -39,6 +40,7 @@ def bucketed_match_tables(spark: SparkSession, data_dir: str, buckets: int = BUC
     write_bucketed(read_table(spark, data_dir, "medal_awards"), names["medal_awards"],
                    store.path("medal_awards_bucketed"), "match_id", buckets,
                    sort_by=["match_id", "player_gamertag"])
+    store.mark_built("matches_bucketed")
     return names
 
 

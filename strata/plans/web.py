@@ -427,11 +427,10 @@ def web_events_typed_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count and distinct hosts per (user, device), kept as a table for reuse."""
     store = _store(spark, data_dir)
-    kept = store.read("user_device_activity")
-    if kept is None:
+    if not store.built_here("user_device_activity"):
         store.write(_user_device_activity(web_events(spark, data_dir)), "user_device_activity")
-        kept = store.read("user_device_activity")
-    return kept.select(USER, "device_id", "num_events", "hosts")
+        store.mark_built("user_device_activity")
+    return store.read("user_device_activity").select(USER, "device_id", "num_events", "hosts")
 
 
 def user_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,6 +494,7 @@ def host_daily_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 1
         F.hll_sketch_agg(USER, lg_k).alias("visitor_sketch"))
     store = _store(spark, data_dir)
     store.write(daily, "host_daily_visitor_sketches")
+    store.mark_built("host_daily_visitor_sketches")
     kept = store.read("host_daily_visitor_sketches")
     return kept.select("host", "event_date", "num_hits",
                        F.hll_sketch_estimate("visitor_sketch").alias("approx_visitors"))
@@ -505,7 +505,7 @@ def host_weekly_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int =
     """Approximate distinct visitors per host and week (weeks start on Monday),
     merged from the stored daily sketches without rescanning the events."""
     store = _store(spark, data_dir)
-    if store.read("host_daily_visitor_sketches") is None:
+    if not store.built_here("host_daily_visitor_sketches"):
         host_daily_visitors_approx(spark, data_dir, lg_k)
     daily = store.read("host_daily_visitor_sketches")
     weekly = daily.groupBy("host", F.date_trunc("week", "event_date").cast("date")

@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from strata.session import run_id, shared_dir
 
 
+TABLES_CONF = "spark.strata.tables"
+
+# Tables written by this process in the current application, which later
+# steps of the same run may reuse instead of rebuilding.
+_BUILT: set[tuple[str, str]] = set()
+
+
 class TableStore:
     """Tables under one root folder, one sub-folder per table."""
 
@@ -27,10 +34,26 @@ class TableStore:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
-        """The store of tables derived from one input folder in this application."""
+        """The store of tables derived from one input folder.
+
+        With ``spark.strata.tables`` set (a shared folder kept between runs),
+        tables persist across applications, so each daily or yearly run
+        continues from the partitions the previous run wrote.  Without it the
+        tables are private to this application, under ``spark.checkpoint.dir``.
+        """
         digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        kept = spark.conf.get(TABLES_CONF, None)
+        if kept:
+            return cls(spark, f"{kept.rstrip('/')}/{digest}")
         return cls(spark, f"{shared_dir(spark)}/strata-tables/{run_id(spark)}/{digest}")
 
+    def built_here(self, name: str) -> bool:
+        """Whether this application already wrote ``name`` (safe to reuse)."""
+        return (run_id(self.spark), self.path(name)) in _BUILT
+
+    def mark_built(self, name: str) -> None:
+        _BUILT.add((run_id(self.spark), self.path(name)))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

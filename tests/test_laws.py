@@ -184,3 +184,18 @@ def test_bucketed_sessions_equal_event_sessions(spark, sf_mid, odd_dir):
         parsed = traffic.parsed_log(spark, folder)
         assert same_rows(sessions(parsed, ["ip", "host"]),
                          sessions_bucketed(parsed, ["ip", "host"]))
+
+
+def test_kept_tables_chain_across_days(spark, sf_small, tmp_path):
+    spark.conf.set("spark.strata.tables", str(tmp_path / "kept"))
+    try:
+        yesterday = web.users_cumulated(spark, sf_small, "2023-03-30")
+        assert yesterday.count() > 0
+        today = freeze(spark, web.users_cumulated(spark, sf_small, "2023-03-31"))
+        events = read_table(spark, sf_small, "web_events").where(F.col("user_id").isNotNull())
+        one_pass = activity_snapshot(daily_activity(events, ["user_id"], "event_time"),
+                                     ["user_id"], dt.date(2023, 3, 31))
+        assert same_rows(today, one_pass)
+        assert str(tmp_path / "kept") in web._store(spark, sf_small).root
+    finally:
+        spark.conf.unset("spark.strata.tables")
