@@ -85,19 +85,24 @@ def best_rolling_stretch(df: DataFrame, keys: list[str], order: list, measure: s
                                 F.max("_s").alias("best")))
 
 
-def longest_streak(df: DataFrame, keys: list[str], order: list, condition: Column
-                   ) -> DataFrame:
+def longest_streak(df: DataFrame, keys: list[str], order: list, condition: Column,
+                   carry_max: list[str] | None = None) -> DataFrame:
     """Longest run of consecutive rows meeting ``condition`` per key (0 if none).
 
     The running count of failing rows numbers the runs; counting passing rows
-    per run and taking the maximum gives the streak.
+    per run and taking the maximum gives the streak.  Columns in
+    ``carry_max`` come out as their greatest value per key, in the same
+    aggregates.
     """
+    carry_max = carry_max or []
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ok = F.coalesce(condition, F.lit(False))
-    runs = df.select(*keys, ok.alias("_ok"),
+    runs = df.select(*keys, *carry_max, ok.alias("_ok"),
                      F.sum((~ok).cast("int")).over(w).alias("_run"))
-    per_run = runs.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"))
-    return per_run.groupBy(*keys).agg(F.max("_len").cast("bigint").alias("longest_streak"))
+    per_run = runs.groupBy(*keys, "_run").agg(F.count_if("_ok").alias("_len"),
+                                              *[F.max(c).alias(c) for c in carry_max])
+    return per_run.groupBy(*keys).agg(F.max("_len").cast("bigint").alias("longest_streak"),
+                                      *[F.max(c).alias(c) for c in carry_max])
 
 
 def leaders(report: DataFrame, level: str, measures: list[str], tie_break: list[str]) -> DataFrame:
