@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
-                   partition_by: str | None = None, sort_by: list[str] | None = None) -> None:
+                   partition_by: str | None = None, sort_by: list[str] | None = None,
+                   mode: str = "errorifexists") -> None:
     """Save ``df`` as an external table hash-bucketed on ``key`` (and optionally
     partitioned), so later joins on ``key`` between tables with the same bucket
     count read co-located files and need no shuffle.
@@ -16,11 +17,12 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     ``buckets`` tasks (at least the session's shuffle width).  Spark hashes
     the same way for both, so every task holds rows of exactly one bucket:
     the write runs with full parallelism and each bucket gets one file per
-    task that feeds it instead of one per writing task.
+    task that feeds it instead of one per writing task.  An existing table is
+    only replaced when ``mode`` says so.
     """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = buckets * max(1, width // buckets)
-    writer = (df.repartition(tasks, key).write.mode("overwrite")
+    writer = (df.repartition(tasks, key).write.mode(mode)
               .bucketBy(buckets, key).sortBy(*(sort_by or [key])).option("path", path))
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -28,15 +30,16 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
 
 
 def write_sorted(df: DataFrame, path: str, partition_by: str | None,
-                 sort_by: list[str]) -> None:
+                 sort_by: list[str], mode: str = "errorifexists") -> None:
     """Write (partitioned by ``partition_by`` if given) with rows clustered by
     ``sort_by`` inside each task, so runs of equal values compress well.
 
     There is no global sort and no shuffle: each task sorts its own rows.
+    An existing table at ``path`` is only replaced when ``mode`` says so.
     """
     lead = [partition_by] if partition_by else []
     ordered = df.sortWithinPartitions(*lead, *sort_by) if lead or sort_by else df
-    writer = ordered.write.mode("overwrite")
+    writer = ordered.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, by: Column,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write partitioned by a derived column (e.g. the year of a date, or a date as
-    text), replacing only the partitions present when overwriting."""
+    text).  With ``mode="overwrite"`` only the partitions present in ``df`` are
+    replaced; by default an existing table is left alone and the write fails."""
     (df.withColumn(column, by).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 

@@ -25,7 +25,8 @@ def sorted_layout_write(spark: SparkSession, data_dir: str,
     each task (no global sort); the rows read back are exactly the input's."""
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
-    write_sorted(_events_by_date(spark, data_dir), path, "event_date", sort_by or DEFAULT_SORT)
+    write_sorted(_events_by_date(spark, data_dir), path, "event_date", sort_by or DEFAULT_SORT,
+                 mode="overwrite")
     store.mark_built("web_events_sorted")
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
@@ -35,7 +36,8 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
     if not store.built_here("web_events_sorted"):
-        write_sorted(_events_by_date(spark, data_dir), path, "event_date", DEFAULT_SORT)
+        write_sorted(_events_by_date(spark, data_dir), path, "event_date", DEFAULT_SORT,
+                     mode="overwrite")
         store.mark_built("web_events_sorted")
     rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("num_rows"))
     return file_stats(spark, path, "web_events_sorted").crossJoin(rows)
@@ -65,7 +67,7 @@ def compare_sort_layouts(spark: SparkSession, data_dir: str,
         df = read_table(spark, data_dir, table)
         for i, order in enumerate(orders):
             path = store.path(f"layouts/{table}/{i}")
-            write_sorted(df, path, None, order)
+            write_sorted(df, path, None, order, mode="overwrite")
             stats = file_stats(spark, path, table).select(
                 F.lit(table).alias("table_name"),
                 F.lit(",".join(order) or "(none)").alias("sort_order"),

@@ -34,12 +34,12 @@ def bucketed_match_tables(spark: SparkSession, data_dir: str, buckets: int = BUC
     matches = read_table(spark, data_dir, "matches").withColumn(
         "completion_day", utc_date("completion_date"))
     write_bucketed(matches, names["matches"], store.path("matches_bucketed"), "match_id",
-                   buckets, partition_by="completion_day")
+                   buckets, partition_by="completion_day", mode="overwrite")
     write_bucketed(read_table(spark, data_dir, "match_details"), names["match_details"],
-                   store.path("match_details_bucketed"), "match_id", buckets)
+                   store.path("match_details_bucketed"), "match_id", buckets, mode="overwrite")
     write_bucketed(read_table(spark, data_dir, "medal_awards"), names["medal_awards"],
                    store.path("medal_awards_bucketed"), "match_id", buckets,
-                   sort_by=["match_id", "player_gamertag"])
+                   sort_by=["match_id", "player_gamertag"], mode="overwrite")
     store.mark_built("matches_bucketed")
     return names
 

@@ -37,7 +37,8 @@ def test_write_partitioned_replaces_only_present_partitions(spark, tmp_path):
     rows = spark.createDataFrame([(dt.date(2021, 5, 1), 1), (dt.date(2022, 5, 1), 2)],
                                  "d date, v int")
     write_partitioned(rows, path, "year", F.year("d"))
-    write_partitioned(rows.where("v = 2").withColumn("v", F.lit(3)), path, "year", F.year("d"))
+    write_partitioned(rows.where("v = 2").withColumn("v", F.lit(3)), path, "year", F.year("d"),
+                      mode="overwrite")
     got = sorted((r.year, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(2021, 1), (2022, 3)]
     stats = file_stats(spark, path, "t").first()
