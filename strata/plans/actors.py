@@ -43,8 +43,9 @@ def actors_backfill(spark: SparkSession, data_dir: str, start: int | None = None
                     end: int | None = None) -> DataFrame:
     """Every yearly snapshot from ``start`` to ``end`` in one job, one partition per year."""
     items = credits(spark, data_dir)
-    start = start if start is not None else min_of(items, "year")
-    end = end if end is not None else max_of(items, "year")
+    raw = read_table(spark, data_dir, "actor_films")
+    start = start if start is not None else min_of(raw, "year")
+    end = end if end is not None else max_of(raw, "year")
     snaps = backfill_items(items, start=start, end=end, **_item_args()).select(*ACTOR_COLUMNS)
     store = TableStore.for_source(spark, data_dir)
     store.write(snaps, "actors", partition_by="current_year")
