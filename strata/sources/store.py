@@ -73,14 +73,19 @@ class TableStore:
 
     def read_partition(self, name: str, column: str, value, columns: list[str] | None = None
                        ) -> DataFrame | None:
-        """Rows of one partition (pruned by the folder name), or None if it is absent."""
-        table = self.read(name)
-        if table is None or column not in table.columns:
-            return None
-        part = table.where(F.col(column) == F.lit(value))
-        if part.limit(1).count() == 0:
+        """Rows of one partition, or None if it was never written.
+
+        The partition folder is read directly (with the table folder as base
+        path, so the partition column is kept): finding it is a file listing,
+        not a Spark job.
+        """
+        folder = f"{self.path(name)}/{column}={value}"
+        try:
+            part = (self.spark.read.option("basePath", self.path(name)).parquet(folder)
+                    .withColumn(column, F.lit(value)))
+        except AnalysisException:
             return None
-        return part.select(*(columns or table.columns))
+        return part.select(*(columns or part.columns))
 
     def write_and_read(self, df: DataFrame, name: str, column: str, value,
                        columns: list[str]) -> DataFrame:
