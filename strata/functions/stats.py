@@ -1,8 +1,12 @@
 """Two-sided p-values for z and Welch t statistics.
 
-Spark has no normal or Student-t distribution function, so these run as a
-vectorised pandas UDF over the readout rows (one row per metric and cell),
-never over the events themselves.
+Spark has no normal or Student-t distribution function, so they are built
+from column arithmetic: the complementary error function by a rational
+approximation (fractional error below 1.2e-7), log-gamma by the Lanczos
+series, and the regularized incomplete beta function by its continued
+fraction, iterated with ``aggregate`` over a fixed sequence.  Everything
+stays in the JVM.  Plain-Python versions of the same functions serve as the
+reference in the tests and as a pandas UDF fallback.
 """
 
 from __future__ import annotations
@@ -78,6 +82,85 @@ def _p_values(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def two_sided_p_value_udf(statistic: Column, dof: Column) -> Column:
+    """Pandas UDF form of :func:`two_sided_p_value`."""
+    return F.pandas_udf(_p_values, T.DoubleType())(statistic, dof)
+
+
+# Coefficients of the rational approximation of erfc(x) for x >= 0.
+ERFC_COEFFICIENTS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+                     0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+
+# Coefficients of the Lanczos series for log-gamma.
+LANCZOS_COEFFICIENTS = [76.18009172947146, -86.50532032941677, 24.01409824083091,
+                        -1.231739572450155, 0.1208650973866179e-2, -0.5395239384953e-5]
+
+_TINY = 1e-300
+_FRACTION_STEPS = 300
+
+
+def erfc_col(x: Column) -> Column:
+    """erfc(x) for x >= 0."""
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
+    poly = F.lit(ERFC_COEFFICIENTS[-1])
+    for c in reversed(ERFC_COEFFICIENTS[:-1]):
+        poly = F.lit(c) + t * poly
+    return t * F.exp(-x * x + poly)
+
+
+def log_gamma_col(x: Column) -> Column:
+    """ln Gamma(x) for x > 0."""
+    tmp = x + 5.5
+    tmp = tmp - (x + 0.5) * F.log(tmp)
+    series = F.lit(1.000000000190015)
+    for j, c in enumerate(LANCZOS_COEFFICIENTS, start=1):
+        series = series + F.lit(c) / (x + j)
+    return -tmp + F.log(F.lit(2.5066282746310005) * series / x)
+
+
+def _guard(v: Column) -> Column:
+    return F.when(F.abs(v) < _TINY, F.lit(_TINY)).otherwise(v)
+
+
+def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
+    """Continued fraction of the incomplete beta function (modified Lentz).
+
+    Each element of the sequence is one half-step (alternately the even and
+    the odd coefficient), so the lambda body stays small.
+    """
+    qab, qap, qam = a + b, a + 1.0, a - 1.0
+    d0 = F.lit(1.0) / _guard(F.lit(1.0) - qab * x / qap)
+    start = F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h"))
+
+    def step(acc, k):
+        m = F.ceil(k.cast("double") / 2.0)
+        m2 = m * 2.0
+        coefficient = F.when(
+            k % 2 == 1, m * (b - m) * x / ((qam + m2) * (a + m2))
+        ).otherwise(-(a + m) * (qab + m) * x / ((a + m2) * (qap + m2)))
+        d = F.lit(1.0) / _guard(F.lit(1.0) + coefficient * acc["d"])
+        c = _guard(F.lit(1.0) + coefficient / acc["c"])
+        return F.struct(c.alias("c"), d.alias("d"), (acc["h"] * d * c).alias("h"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * _FRACTION_STEPS)), start, step)["h"]
+
+
+def regularized_beta_col(a: Column, b: Column, x: Column) -> Column:
+    """I_x(a, b) for 0 <= x <= 1."""
+    front = F.exp(log_gamma_col(a + b) - log_gamma_col(a) - log_gamma_col(b)
+                  + a * F.log(x) + b * F.log1p(-x))
+    direct = front * _beta_fraction(a, b, x) / a
+    mirrored = F.lit(1.0) - front * _beta_fraction(b, a, F.lit(1.0) - x) / b
+    inner = F.when(x < (a + 1.0) / (a + b + 2.0), direct).otherwise(mirrored)
+    return F.when(x <= 0, F.lit(0.0)).when(x >= 1, F.lit(1.0)).otherwise(inner)
+
+
 def two_sided_p_value(statistic: Column, dof: Column) -> Column:
     """Normal two-sided p-value where ``dof`` is NULL, Student-t otherwise."""
-    return F.pandas_udf(_p_values, T.DoubleType())(statistic, dof)
+    z = F.abs(statistic)
+    normal = erfc_col(z / F.lit(math.sqrt(2.0)))
+    student = regularized_beta_col(dof / 2.0, F.lit(0.5), dof / (dof + statistic * statistic))
+    return (F.when(statistic.isNull() | F.isnan(statistic), F.lit(None).cast("double"))
+            .when(dof.isNull(), normal)
+            .when(dof <= 0, F.lit(None).cast("double"))
+            .otherwise(student))

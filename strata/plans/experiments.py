@@ -99,10 +99,13 @@ def experiment_readout(spark: SparkSession, data_dir: str, experiment: str = EXP
     stats = long.groupBy("metric", "variant").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
         F.var_samp("x").alias("var"))
-    ctrl = stats.where(F.col("variant") == control).select(
-        "metric", F.col("n").alias("control_n"), F.col("mean").alias("control_mean"),
-        F.col("var").alias("control_var"))
-    cells_ = stats.where(F.col("variant") != control).join(ctrl, "metric")
+    # Control's figures beside every cell: a window over the (tiny) per-cell
+    # table, so the per-user aggregate is computed once, not once per side.
+    by_metric = Window.partitionBy("metric")
+    is_control = F.col("variant") == control
+    cells_ = stats.select(
+        "*", *[F.max(F.when(is_control, F.col(c))).over(by_metric).alias(f"control_{c}")
+               for c in ("n", "mean", "var")]).where(~is_control & F.col("control_n").isNotNull())
     n1, m1, v1 = F.col("n"), F.col("mean"), F.col("var")
     n2, m2, v2 = F.col("control_n"), F.col("control_mean"), F.col("control_var")
     pooled = (n1 * m1 + n2 * m2) / (n1 + n2)

@@ -199,3 +199,13 @@ def test_p_values_known_points():
     assert normal_two_sided(1.959963985) == pytest.approx(0.05, abs=1e-7)
     assert t_two_sided(2.228138852, 10) == pytest.approx(0.05, abs=1e-7)
     assert t_two_sided(0.0, 5) == pytest.approx(1.0)
+
+
+def test_jvm_p_values_match_the_reference(spark):
+    from strata.functions.stats import two_sided_p_value
+    cases = [(z, None) for z in (0.0, 0.3, 1.0, 1.959963985, 3.5, -2.2, 6.0)]
+    cases += [(t, d) for t in (0.0, 0.5, 2.228138852, -3.1, 8.0) for d in (1.0, 2.5, 10.0, 287.3)]
+    df = spark.createDataFrame(cases, "s double, d double")
+    for r in df.select("s", "d", two_sided_p_value(F.col("s"), F.col("d")).alias("p")).collect():
+        want = normal_two_sided(r.s) if r.d is None else t_two_sided(r.s, r.d)
+        assert r.p == pytest.approx(want, rel=1e-6, abs=1e-9)
