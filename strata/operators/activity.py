@@ -73,18 +73,23 @@ def activity_map(per_dim: DataFrame, keys: list[str], dim: str,
     return per_dim.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias(dates))
 
 
-def datelist_to_bits(dates: str, as_of: str, width: int = 32) -> Column:
+def datelist_to_bits(dates: str, as_of: str, width: int = 32,
+                     include_as_of: bool = True) -> Column:
     """Bit (width - 1 - k) set when the key was active ``k`` days before ``as_of``.
 
     The newest day is the top bit; days ``width`` or more back are ignored, so
-    the value stays below 2^width.  An array fold, so no calendar join.
+    the value stays below 2^width.  An array fold, so no calendar join.  With
+    ``include_as_of=False`` the as-of day itself is dropped and every older
+    day moves up one bit (day k in bit width - k), the layout of a weight of
+    2^(width - k) truncated to ``width`` bits.
     """
+    shift = 0 if include_as_of else 1
     return F.aggregate(
-        F.filter(dates, lambda d: F.datediff(F.col(as_of), d).between(0, width - 1)),
+        F.filter(dates, lambda d: F.datediff(F.col(as_of), d).between(shift, width - 1 + shift)),
         F.lit(0).cast("bigint"),
         lambda acc, d: acc.bitwiseOR(F.call_function(
             "shiftleft", F.lit(1).cast("bigint"),
-            F.lit(width - 1) - F.datediff(F.col(as_of), d))))
+            F.lit(width - 1 + shift) - F.datediff(F.col(as_of), d))))
 
 
 # Masks over the 32-day bitmap: the last 7 days are bits 31..25, the 7 days

@@ -24,17 +24,40 @@ def _empty_array_of(element: Column) -> Column:
     return F.array_repeat(element, 0)
 
 
+def _merge_attr(prefer: str, present: Column, old: Column, new: Column) -> Column:
+    if prefer == "new":
+        return F.when(present, new).otherwise(old)
+    if prefer == "old":
+        return F.coalesce(old, new)
+    if prefer == "max":
+        return F.greatest(old, new)
+    raise ValueError(f"prefer must be new, old or max, not {prefer!r}")
+
+
+def _history_attr(prefer: str, history: Column, latest: Column, attr: str) -> Column:
+    values = F.transform(history, lambda x: x[attr])
+    if prefer == "new":
+        return latest[attr]
+    if prefer == "old":
+        return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(1))
+    if prefer == "max":
+        return F.array_max(values)
+    raise ValueError(f"prefer must be new, old or max, not {prefer!r}")
+
+
 def cumulate_dimension(prev: DataFrame | None, current: DataFrame, key: str, period: int,
                        period_col: str, measures: list[str], attrs: list[str],
                        tier: tuple, out_period: str, history: str, since: str,
-                       tier_col: str) -> DataFrame:
+                       tier_col: str, prefer: str = "new") -> DataFrame:
     """Merge one period's rows into the previous snapshot.
 
     Present entities append a struct of (period, measures) to ``history``, take
     the new tier and attributes, become active and reset ``since`` to 0.
     Absent ones keep history, tier and attributes, turn inactive and add one
     to ``since``.  New entities enter.  ``prev`` of None seeds the table.
-    ``tier`` is (measure, thresholds, default).
+    ``tier`` is (measure, thresholds, default).  ``prefer`` decides the static
+    attributes: ``"new"`` the latest period's values, ``"old"`` the first
+    non-NULL value ever seen, ``"max"`` the greatest value seen.
     """
     measure, thresholds, default = tier
     cur = current.select(
@@ -53,7 +76,8 @@ def cumulate_dimension(prev: DataFrame | None, current: DataFrame, key: str, per
     joined = p.join(c, F.col(f"p.{key}") == F.col(f"c.{key}"), "full")
     return joined.select(
         F.coalesce(F.col(f"c.{key}"), F.col(f"p.{key}")).alias(key),
-        *[F.when(present, F.col(f"c.{a}")).otherwise(F.col(f"p.{a}")).alias(a) for a in attrs],
+        *[_merge_attr(prefer, present, F.col(f"p.{a}"), F.col(f"c.{a}")).alias(a)
+          for a in attrs],
         F.concat(F.coalesce(F.col(f"p.{history}"), _empty_array_of(F.col("c._entry"))),
                  F.when(present, F.array(F.col("c._entry")))
                  .otherwise(_empty_array_of(F.col("c._entry")))).alias(history),
@@ -66,8 +90,8 @@ def cumulate_dimension(prev: DataFrame | None, current: DataFrame, key: str, per
 
 def backfill_dimension(df: DataFrame, key: str, period_col: str, measures: list[str],
                        attrs: list[str], tier: tuple, out_period: str, history: str,
-                       since: str, tier_col: str, end: int, only: int | None = None
-                       ) -> DataFrame:
+                       since: str, tier_col: str, end: int, only: int | None = None,
+                       prefer: str = "new") -> DataFrame:
     """Every snapshot from each entity's first period to ``end`` in one job.
 
     One ``groupBy`` per entity gathers its period rows sorted by period (an
@@ -75,7 +99,8 @@ def backfill_dimension(df: DataFrame, key: str, period_col: str, measures: list[
     periods); ``explode(sequence(first, end))`` makes the snapshot rows and
     ``filter`` cuts the history at each snapshot.  With ``only`` set, just
     that period's snapshot is built (rows after it are pruned before the
-    shuffle).
+    shuffle).  ``prefer`` picks static attributes as in
+    :func:`cumulate_dimension`, so both forms agree under each policy.
     """
     measure, thresholds, default = tier
     df = df.where(F.col(period_col) <= (only if only is not None else end))
@@ -96,7 +121,7 @@ def backfill_dimension(df: DataFrame, key: str, period_col: str, measures: list[
     latest = F.element_at("h", -1)
     return snap.select(
         key,
-        *[latest[a].alias(a) for a in attrs],
+        *[_history_attr(prefer, F.col("h"), latest, a).alias(a) for a in attrs],
         F.transform("h", lambda x: x["entry"]).alias(history),
         latest["tier"].alias(tier_col),
         (F.col(out_period) - latest["p"]).cast("int").alias(since),

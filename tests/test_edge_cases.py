@@ -209,3 +209,12 @@ def test_jvm_p_values_match_the_reference(spark):
     for r in df.select("s", "d", two_sided_p_value(F.col("s"), F.col("d")).alias("p")).collect():
         want = normal_two_sided(r.s) if r.d is None else t_two_sided(r.s, r.d)
         assert r.p == pytest.approx(want, rel=1e-6, abs=1e-9)
+
+
+def test_bitmap_without_the_as_of_day(spark):
+    as_of = dt.date(2023, 3, 31)
+    ago = [0, 1, 31, 32, 33]
+    df = spark.createDataFrame([(1, [as_of - dt.timedelta(days=k) for k in ago], as_of)],
+                               "u int, d array<date>, date date")
+    bits = df.select(datelist_to_bits("d", "date", include_as_of=False).alias("b")).first().b
+    assert bits == sum(1 << (32 - k) for k in ago if 1 <= k <= 32)

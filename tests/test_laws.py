@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.functions.dates import on_day, utc_date
@@ -199,3 +201,18 @@ def test_kept_tables_chain_across_days(spark, sf_small, tmp_path):
         assert str(tmp_path / "kept") in web._store(spark, sf_small).root
     finally:
         spark.conf.unset("spark.strata.tables")
+
+
+@pytest.mark.parametrize("prefer", ["old", "max"])
+def test_attribute_policies_agree_between_fold_and_backfill(spark, sf_small, prefer):
+    seasons = players.player_seasons(spark, sf_small).cache()
+    first, last = seasons.agg(F.min("season"), F.max("season")).first()
+    args = players._dimension_args()
+    state = None
+    for season in range(first, last + 1):
+        step = cumulate_dimension(state, seasons.where(F.col("season") == season),
+                                  period=season, prefer=prefer, **args)
+        state = freeze(spark, step.select(*players.PLAYER_COLUMNS))
+    full = backfill_dimension(seasons, end=last, prefer=prefer, **args) \
+        .select(*players.PLAYER_COLUMNS)
+    assert same_rows(state, full.where(F.col("current_season") == last))
