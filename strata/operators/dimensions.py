@@ -65,12 +65,11 @@ def cumulate_dimension(prev: DataFrame | None, current: DataFrame, key: str, per
         F.struct(F.col(period_col).cast("int").alias(period_col),
                  *[F.col(m) for m in measures]).alias("_entry"),
         classify(measure, thresholds, default).alias("_tier"))
-    entry_type = cur.schema["_entry"].dataType
     if prev is None:
-        prev = cur.sparkSession.createDataFrame(
-            [], f"{key} string, {', '.join(f'{a} string' for a in attrs)}, "
-                f"{history} array<{entry_type.simpleString()}>, {tier_col} string, "
-                f"{since} int, {out_period} int, is_active boolean")
+        prev = cur.select(key, *attrs, F.array("_entry").alias(history),
+                          F.col("_tier").alias(tier_col), F.lit(0).alias(since),
+                          F.lit(period - 1).alias(out_period),
+                          F.lit(False).alias("is_active")).limit(0)
     p, c = prev.alias("p"), cur.alias("c")
     present = F.col(f"c.{key}").isNotNull()
     joined = p.join(c, F.col(f"p.{key}") == F.col(f"c.{key}"), "full")
@@ -162,34 +161,33 @@ def cumulate_items(prev: DataFrame | None, items: DataFrame, key: str, period: i
     inactive.
     """
     thresholds, default = tier
+
+    def to_entry(x):
+        return F.struct(*[(F.lit(period).cast("int") if f == period_col else x[f]).alias(f)
+                          for f in item_fields])
+
     year_agg = (items.where(F.col(period_col) == period)
                 .groupBy(key)
                 .agg(F.sort_array(F.collect_list(F.struct(
                     F.col(sort_field).alias("_s"),
                     *[F.col(f) for f in item_fields]))).alias("_items"),
                      F.avg(score).alias("_score"),
-                     F.max(name_col).alias("_name")))
-    entries = F.transform("c._items", lambda x: F.struct(
-        *[(F.lit(period).cast("int") if f == period_col else x[f]).alias(f)
-          for f in item_fields]))
+                     F.max(name_col).alias("_name"))
+                .withColumn("_entries", F.transform("_items", to_entry)))
+    empty = F.array().cast(year_agg.schema["_entries"].dataType)
     if prev is None:
         prev = year_agg.select(
-            F.col(key), F.col("_name").alias(name_col),
-            F.transform("_items", lambda x: F.struct(*[
-                (F.lit(period).cast("int") if f == period_col else x[f]).alias(f)
-                for f in item_fields])).alias(history),
-            F.lit(None).cast("string").alias(tier_col),
-            F.lit(False).alias("is_active"), F.lit(period - 1).alias(out_period)).limit(0)
+            F.col(key), F.col("_name").alias(name_col), F.col("_entries").alias(history),
+            F.lit(None).cast("string").alias(tier_col), F.lit(False).alias("is_active"),
+            F.lit(period - 1).alias(out_period)).limit(0)
     p, c = prev.alias("p"), year_agg.alias("c")
     present = F.col(f"c.{key}").isNotNull()
     joined = p.join(c, F.col(f"p.{key}") == F.col(f"c.{key}"), "full")
-    empty = _empty_array_of(F.struct(*[F.lit(None).cast(
-        prev.schema[history].dataType.elementType[f].dataType).alias(f) for f in item_fields]))
     return joined.select(
         F.when(present, F.col("c._name")).otherwise(F.col(f"p.{name_col}")).alias(name_col),
         F.coalesce(F.col(f"c.{key}"), F.col(f"p.{key}")).alias(key),
         F.concat(F.coalesce(F.col(f"p.{history}"), empty),
-                 F.when(present, entries).otherwise(empty)).alias(history),
+                 F.coalesce(F.col("c._entries"), empty)).alias(history),
         F.when(present, classify(F.col("c._score"), thresholds, default))
         .otherwise(F.col(f"p.{tier_col}")).alias(tier_col),
         present.alias("is_active"),
