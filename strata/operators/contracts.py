@@ -24,12 +24,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def rule_flags(df: DataFrame, not_null: list[str], unique: list[str],
-               ranges: dict[str, tuple]) -> tuple[DataFrame, list[tuple[str, str, Column]]]:
+               ranges: dict[str, tuple], enums: dict[str, list] | None = None
+               ) -> tuple[DataFrame, list[tuple[str, str, Column]]]:
     """Attach a boolean per rule; returns the frame and (rule, column, flag) triples.
 
     The unique rule counts each key with a ``groupBy`` (combined map-side) and
     joins the count back, so a hot key is never gathered by a window in one
-    task.  NULL values break only the not-null rule.
+    task.  ``enums`` maps a column to its allowed values.  NULL values break
+    only the not-null rule.
     """
     rules: list[tuple[str, str, Column]] = []
     for c in not_null:
@@ -50,18 +52,21 @@ def rule_flags(df: DataFrame, not_null: list[str], unique: list[str],
         if hi is not None:
             bad = bad | (F.col(c) > hi)
         rules.append(("range", c, F.coalesce(bad, F.lit(False))))
+    for c, allowed in (enums or {}).items():
+        rules.append(("enum", c, F.coalesce(~F.col(c).isin(list(allowed)), F.lit(False))))
     return out, rules
 
 
 def check_contract(df: DataFrame, not_null: list[str], unique: list[str],
-                   ranges: dict[str, tuple]) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   ranges: dict[str, tuple], enums: dict[str, list] | None = None
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split rows by a contract.
 
     Returns (counts, quarantine, clean): one row per (rule, column) with
     ``bad_rows`` (zeros included, from one aggregate and ``stack``), the
     breaking rows with the list of rules they break, and the passing rows.
     """
-    flagged, rules = rule_flags(df, not_null, unique, ranges)
+    flagged, rules = rule_flags(df, not_null, unique, ranges, enums)
     broken = F.array_compact(F.array(*[
         F.when(flag, F.lit(f"{rule}:{col}")) for rule, col, flag in rules]))
     marked = flagged.withColumn("_broken", broken)

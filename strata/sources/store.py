@@ -57,9 +57,11 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        """Overwrite the partitions present in ``df`` (or the whole table if unpartitioned)."""
-        writer = df.write.mode("overwrite")
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None,
+              mode: str = "overwrite") -> None:
+        """Overwrite the partitions present in ``df`` (or the whole table if
+        unpartitioned); with ``mode="append"`` add the rows instead."""
+        writer = df.write.mode(mode)
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
         writer.parquet(self.path(name))

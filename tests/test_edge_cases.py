@@ -218,3 +218,22 @@ def test_bitmap_without_the_as_of_day(spark):
                                "u int, d array<date>, date date")
     bits = df.select(datelist_to_bits("d", "date", include_as_of=False).alias("b")).first().b
     assert bits == sum(1 << (32 - k) for k in ago if 1 <= k <= 32)
+
+
+def test_contract_enum_rule(spark):
+    df = spark.createDataFrame([("star",), ("good",), ("great",), (None,)], "tier string")
+    counts, quarantine, clean = check_contract(df, [], [], {}, {"tier": ["star", "good"]})
+    assert {(r.rule, r.column): r.bad_rows for r in counts.collect()} == {("enum", "tier"): 1}
+    assert clean.count() == 3
+
+
+def test_store_append_and_partition_overwrite(spark, tmp_path):
+    from strata.sources.store import TableStore
+    store = TableStore(spark, str(tmp_path))
+    day1 = spark.createDataFrame([(1, "a"), (2, "a")], "v int, p string")
+    store.write(day1, "t", partition_by="p")
+    store.write(spark.createDataFrame([(3, "b")], "v int, p string"), "t", partition_by="p",
+                mode="append")
+    store.write(spark.createDataFrame([(9, "a")], "v int, p string"), "t", partition_by="p")
+    assert sorted((r.v, r.p) for r in store.read("t").collect()) == [(3, "b"), (9, "a")]
+    assert store.read_partition("t", "p", "zzz") is None
