@@ -48,7 +48,7 @@ def actors_backfill(spark: SparkSession, data_dir: str, start: int | None = None
     end = end if end is not None else max_of(raw, "year")
     snaps = backfill_items(items, start=start, end=end, **_item_args()).select(*ACTOR_COLUMNS)
     store = TableStore.for_source(spark, data_dir)
-    store.write(snaps, "actors", partition_by="current_year")
+    store.write(snaps, "actors", partition_by="current_year", cluster_by=[KEY])
     return store.read("actors").select(*ACTOR_COLUMNS)
 
 

@@ -61,7 +61,7 @@ def players_backfill(spark: SparkSession, data_dir: str, end: int | None = None,
     if not write:
         return snaps
     store = TableStore.for_source(spark, data_dir)
-    store.write(snaps, "players", partition_by="current_season")
+    store.write(snaps, "players", partition_by="current_season", cluster_by=[KEY])
     return store.read("players").select(*PLAYER_COLUMNS)
 
 

@@ -289,7 +289,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, end=None) -> Data
     end = _resolve_day(ev, end)
     states = growth_accounting(_user_activity(ev), USER, end).select(*GROWTH_COLUMNS)
     store = _store(spark, data_dir)
-    store.write(states, "users_growth_accounting", partition_by="date")
+    store.write(states, "users_growth_accounting", partition_by="date", cluster_by=[USER])
     return store.read("users_growth_accounting").select(*GROWTH_COLUMNS)
 
 

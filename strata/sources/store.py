@@ -58,9 +58,19 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, partition_by: str | None = None,
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", cluster_by: list[str] | None = None) -> None:
         """Overwrite the partitions present in ``df`` (or the whole table if
-        unpartitioned); with ``mode="append"`` add the rows instead."""
+        unpartitioned); with ``mode="append"`` add the rows instead.
+
+        ``cluster_by`` range-partitions the rows on (partition column, keys)
+        before writing.  Use it for outputs that an ``explode`` has multiplied:
+        adaptive execution sizes tasks by the data entering the last shuffle,
+        so without it the multiplied rows stay in few tasks; with it each task
+        writes a balanced, contiguous slice and each partition gets few files.
+        """
+        if cluster_by:
+            lead = [partition_by] if partition_by else []
+            df = df.repartitionByRange(*lead, *cluster_by)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
