@@ -1,4 +1,4 @@
-"""The three transform cases of the original labs, on hand-written rows."""
+"""Scoring streaks, team vertices and monthly first-day sums on hand-written rows."""
 
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
