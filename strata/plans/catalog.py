@@ -57,6 +57,7 @@ QUERIES = {
     "player_state_transitions": players.player_state_transitions,
     "player_seasons_contract_check": players.player_seasons_contract_check,
     "season_refresh": players.season_refresh,
+    "player_states_season": players.player_states_season,
     # league graph and reports
     "team_vertices": league.team_vertices,
     "game_vertices": league.game_vertices,
@@ -93,6 +94,7 @@ QUERIES = {
     "host_referrer_hits_5min": traffic.host_referrer_hits_5min,
     "ip_host_sessions": traffic.ip_host_sessions,
     "session_stats_by_host": traffic.session_stats_by_host,
+    "ip_host_sessions_batch": traffic.ip_host_sessions_batch,
     "process_traffic_stream": traffic.process_traffic_stream,
     "traffic_to_json_topic": traffic.traffic_to_json_topic,
     "stream_batch_equivalence": traffic.stream_batch_equivalence,

@@ -169,6 +169,20 @@ def player_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_transitions(snaps, KEY, "current_season", "season_stats", "season")
 
 
+def player_states_season(spark: SparkSession, data_dir: str, season: int | None = None
+                         ) -> DataFrame:
+    """State labels of one season, from that season's snapshot alone (its history
+    says whether the player was active the season before): the partition the
+    yearly job writes."""
+    seasons = player_seasons(spark, data_dir)
+    season = season if season is not None else max_of(seasons, "season")
+    store = TableStore.for_source(spark, data_dir)
+    snapshot = store.read_partition("players", "current_season", season, PLAYER_COLUMNS)
+    if snapshot is None:
+        snapshot = players_snapshot(spark, data_dir, season)
+    return state_transitions(snapshot, KEY, "current_season", "season_stats", "season")
+
+
 def season_refresh(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """The yearly job: write season S of ``players``, advance ``players_scd`` and the
     state labels, and return the new history partition."""

@@ -216,3 +216,11 @@ def test_attribute_policies_agree_between_fold_and_backfill(spark, sf_small, pre
     full = backfill_dimension(seasons, end=last, prefer=prefer, **args) \
         .select(*players.PLAYER_COLUMNS)
     assert same_rows(state, full.where(F.col("current_season") == last))
+
+
+def test_daily_job_rerun_changes_nothing(spark, sf_small):
+    first = freeze(spark, web.daily_web_refresh(spark, sf_small, "2023-03-31"))
+    arrays = freeze(spark, web.array_metrics_upsert(spark, sf_small, "2023-03-31"))
+    again = web.daily_web_refresh(spark, sf_small, "2023-03-31")
+    assert same_rows(first, again)
+    assert same_rows(arrays, web.array_metrics_upsert(spark, sf_small, "2023-03-31"))
