@@ -29,6 +29,7 @@ from strata.operators.growth import (GROWTH_COLUMNS, growth_accounting,
                                      growth_accounting_step, retention_curve as _retention)
 from strata.operators.reports import classify_by_rules, grouping_sets_report, rolling_metrics
 from strata.sources.schemas import DEVICES, WEB_EVENTS
+from strata.session import shared_dir
 from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 
@@ -217,6 +218,7 @@ def _upsert_month(store: TableStore, table: str, keys: list[str], arrays: dict[s
     # The month partition is read and replaced by the same job: materialise the
     # merge in the reliable checkpoint folder first, so the overwrite never
     # reads files it is deleting.
+    shared_dir(store.spark)
     merged = merged.checkpoint(eager=True)
     return store.write_and_read(merged, table, "month_start", first, cols)
 
