@@ -32,13 +32,24 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    if _context(spark) is not None:
+        spark.sparkContext.setLogLevel("ERROR")
     shared_dir(spark)
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 _LOCAL_DIRS: dict[str, str] = {}
@@ -52,7 +63,12 @@ def shared_dir(spark: SparkSession) -> str:
     registered; on a cluster the setting is required, because a
     machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured.rstrip("/")
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if configured:
         if sc.getCheckpointDir() is None:
@@ -74,4 +90,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_id(spark: SparkSession) -> str:
     """Identifier of this Spark application, used to scope working tables."""
-    return spark.sparkContext.applicationId or f"pid{os.getpid()}"
+    sc = _context(spark)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", None)
+    return app or f"pid{os.getpid()}"
