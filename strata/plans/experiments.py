@@ -132,24 +132,25 @@ def kpi_rollup(spark: SparkSession, data_dir: str, goal: str = GOAL_PATH,
 
     Engagement: active users, hits, hits per active user and sign-up hits.
     Growth: users new that month and the change in active users against the
-    previous month at the same level.  Unit economics (revenue, cost and
+    previous month at the same level.  Events without a time are left out.  Unit economics (revenue, cost and
     profit, in total and per active user) appear when the caller gives a
     revenue per sign-up and a cost per hit.  Events are reduced to one row
     per (user, month, host) before anything else.
     """
-    ev = read_table(spark, data_dir, "web_events").where(F.col("user_id").isNotNull())
+    ev = read_table(spark, data_dir, "web_events").where(
+        F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     per_user = ev.groupBy("user_id", F.trunc(utc_date("event_time"), "month").alias("month"),
                           "host").agg(F.count(F.lit(1)).alias("hits"),
                                       F.count_if(F.col("url") == goal).alias("signups"))
     first = F.min("month").over(Window.partitionBy("user_id"))
     marked = per_user.withColumn("_new", F.col("month") == first)
-    rolled = marked.rollup("month", "host").agg(
+    rolled = marked.groupingSets([[F.col("month"), F.col("host")], [F.col("month")]],
+                                 "month", "host").agg(
         F.grouping("host").alias("_gid"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct(F.when(F.col("_new"), F.col("user_id"))).alias("new_users"),
         F.sum("hits").alias("hits"), F.sum("signups").alias("signups"))
-    rolled = rolled.where(F.col("month").isNotNull()).withColumn(
-        "level", F.when(F.col("_gid") == 1, "overall").otherwise("host"))
+    rolled = rolled.withColumn("level", F.when(F.col("_gid") == 1, "overall").otherwise("host"))
     prev = F.lag("active_users").over(Window.partitionBy("level", "host").orderBy("month"))
     out = rolled.select(
         "month", "level", "host", "active_users", "new_users", "hits", "signups",
