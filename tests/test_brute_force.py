@@ -76,3 +76,17 @@ def test_layout_rows_read_back_whole(spark, sf_small):
     sizes = layout.compare_sort_layouts(spark, sf_small).collect()
     assert {r.table_name for r in sizes} == {"web_events", "matches"}
     assert all(r.total_bytes > 0 for r in sizes)
+
+
+def test_kpi_unit_economics(spark, sf_small):
+    plain = {(r.month, r.level, r.host): r for r in experiments.kpi_rollup(spark, sf_small)
+             .collect()}
+    priced = experiments.kpi_rollup(spark, sf_small, revenue_per_conversion=12.5,
+                                    cost_per_hit=0.01).collect()
+    assert len(priced) == len(plain)
+    for r in priced:
+        base = plain[(r.month, r.level, r.host)]
+        assert r.revenue == pytest.approx(base.signups * 12.5)
+        assert r.cost == pytest.approx(base.hits * 0.01)
+        assert r.profit == pytest.approx(r.revenue - r.cost)
+        assert r.profit_per_active_user == pytest.approx(r.profit / base.active_users)
