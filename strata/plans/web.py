@@ -10,6 +10,7 @@ history and written, so the chain continues from there.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -520,23 +521,32 @@ def host_weekly_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int =
 
 # --- the daily job ------------------------------------------------------------
 
-def daily_web_refresh(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+def daily_web_refresh(spark: SparkSession, data_dir: str, day=None,
+                      concurrency: int = 4) -> DataFrame:
     """The daily fact job for day D.
 
     Ingests D, then advances every day-keyed table from its D-1 partition and
     the ingested events of D only; each table's D partition is replaced, so a
-    rerun or a resumed failed day leaves no duplicates.  Returns the activity
-    flags of D.
+    rerun or a resumed failed day leaves no duplicates.  The steps do not
+    depend on one another (except the bitmap on the date lists), so they are
+    submitted from ``concurrency`` threads and Spark runs their jobs side by
+    side.  Returns the activity flags of D.
     """
     ev = web_events(spark, data_dir)
     day = _resolve_day(ev, day)
     today = ingest_web_events(spark, data_dir, day).drop("event_date")
-    cumulated = users_cumulated(spark, data_dir, day, today)
-    user_devices_cumulated(spark, data_dir, day, today)
-    hosts_cumulated(spark, data_dir, day, today)
-    bits = user_datelist_bits(spark, data_dir, day, cumulated)
-    monthly_user_site_hits(spark, data_dir, day, today)
-    array_metrics_upsert(spark, data_dir, day, today)
-    host_activity_reduced(spark, data_dir, day, today)
-    growth_accounting_incremental(spark, data_dir, day, today)
-    return user_activity_flags(spark, data_dir, day, bits)
+
+    def bits_step():
+        cumulated = users_cumulated(spark, data_dir, day, today)
+        return user_datelist_bits(spark, data_dir, day, cumulated)
+
+    steps = [bits_step,
+             lambda: user_devices_cumulated(spark, data_dir, day, today),
+             lambda: hosts_cumulated(spark, data_dir, day, today),
+             lambda: monthly_user_site_hits(spark, data_dir, day, today),
+             lambda: array_metrics_upsert(spark, data_dir, day, today),
+             lambda: host_activity_reduced(spark, data_dir, day, today),
+             lambda: growth_accounting_incremental(spark, data_dir, day, today)]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        results = [f.result() for f in [pool.submit(step) for step in steps]]
+    return user_activity_flags(spark, data_dir, day, results[0])
