@@ -105,7 +105,8 @@ def experiment_readout(spark: SparkSession, data_dir: str, experiment: str = EXP
     is_control = F.col("variant") == control
     cells_ = stats.select(
         "*", *[F.max(F.when(is_control, F.col(c))).over(by_metric).alias(f"control_{c}")
-               for c in ("n", "mean", "var")]).where(~is_control & F.col("control_n").isNotNull())
+               for c in ("n", "mean", "var")]
+    ).where(~is_control & F.col("control_n").isNotNull())
     n1, m1, v1 = F.col("n"), F.col("mean"), F.col("var")
     n2, m2, v2 = F.col("control_n"), F.col("control_mean"), F.col("control_var")
     pooled = (n1 * m1 + n2 * m2) / (n1 + n2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,16 +64,25 @@ def compare_sort_layouts(spark: SparkSession, data_dir: str,
     table by total bytes.
     """
     store = TableStore.for_source(spark, data_dir)
-    results = None
+    jobs = []
     for table, orders in (candidates or LAYOUT_CANDIDATES).items():
         df = read_table(spark, data_dir, table)
         for i, order in enumerate(orders):
-            path = store.path(f"layouts/{table}/{i}")
-            write_sorted(df, path, None, order, mode="overwrite")
-            stats = file_stats(spark, path, table).select(
-                F.lit(table).alias("table_name"),
-                F.lit(",".join(order) or "(none)").alias("sort_order"),
-                "num_files", "total_bytes")
-            results = stats if results is None else results.unionByName(stats)
+            jobs.append((table, order, df, store.path(f"layouts/{table}/{i}")))
+
+    def write(job):
+        _, order, df, path = job
+        write_sorted(df, path, None, order, mode="overwrite")
+
+    # Candidates are independent writes: submit them together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, jobs))
+    results = None
+    for table, order, _, path in jobs:
+        stats = file_stats(spark, path, table).select(
+            F.lit(table).alias("table_name"),
+            F.lit(",".join(order) or "(none)").alias("sort_order"),
+            "num_files", "total_bytes")
+        results = stats if results is None else results.unionByName(stats)
     rank = F.rank().over(Window.partitionBy("table_name").orderBy("total_bytes"))
     return results.withColumn("rank", rank)
