@@ -135,8 +135,9 @@ def kpi_rollup(spark: SparkSession, data_dir: str, goal: str = GOAL_PATH,
     Growth: users new that month and the change in active users against the
     previous month at the same level.  Events without a time are left out.
     Unit economics (revenue, cost and profit, in total and per active user)
-    appear when the caller gives a revenue per sign-up and a cost per hit.  Events are reduced to one row
-    per (user, month, host) before anything else.
+    appear when the caller gives a revenue per sign-up and a cost per hit.
+    Events are reduced to one row per (user, month, host) before anything
+    else.
     """
     ev = read_table(spark, data_dir, "web_events").where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
