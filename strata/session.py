@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,7 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 _LOCAL_DIRS: dict[str, str] = {}
+_LOCAL_DIRS_LOCK = threading.Lock()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -75,17 +77,18 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     key = run_id(spark)
-    if key in _LOCAL_DIRS:
-        return _LOCAL_DIRS[key]
-    if not _is_local(spark):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster; "
-            "strata keeps its tables and checkpoints there")
-    folder = tempfile.mkdtemp(prefix="strata-")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
-    _LOCAL_DIRS[key] = folder
-    return folder
+    with _LOCAL_DIRS_LOCK:
+        if key in _LOCAL_DIRS:
+            return _LOCAL_DIRS[key]
+        if not _is_local(spark):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by the cluster; "
+                "strata keeps its tables and checkpoints there")
+        folder = tempfile.mkdtemp(prefix="strata-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+        _LOCAL_DIRS[key] = folder
+        return folder
 
 
 def run_id(spark: SparkSession) -> str:
