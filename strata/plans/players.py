@@ -7,6 +7,8 @@ backfills build every season in one job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,16 +186,24 @@ def player_states_season(spark: SparkSession, data_dir: str, season: int | None
 
 
 def season_refresh(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    """The yearly job: write season S of ``players``, advance ``players_scd`` and the
-    state labels, and return the new history partition."""
+    """The yearly job: write season S of ``players``, then advance ``players_scd``
+    and write the season's state labels side by side; returns the new history
+    partition."""
     seasons = player_seasons(spark, data_dir)
     season = season if season is not None else max_of(seasons, "season")
     snapshot = players_cumulate_season(spark, data_dir, season)
     store = TableStore.for_source(spark, data_dir)
-    states = state_transitions(snapshot, KEY, "current_season", "season_stats", "season")
-    store.write(states.withColumnRenamed("season", "current_season"), "player_states",
-                partition_by="current_season")
-    return players_scd_incremental(spark, data_dir, season)
+
+    def write_states():
+        states = state_transitions(snapshot, KEY, "current_season", "season_stats", "season")
+        store.write(states.withColumnRenamed("season", "current_season"), "player_states",
+                    partition_by="current_season")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        labels = pool.submit(write_states)
+        history = pool.submit(players_scd_incremental, spark, data_dir, season)
+        labels.result()
+        return history.result()
 
 
 # Contract of player_seasons: required fields, the declared key and plausible ranges.
