@@ -68,6 +68,7 @@ QUERIES = {
     "player_pair_comparison": league.player_pair_comparison,
     "game_details_dedupe": league.game_details_dedupe,
     "game_leaderboards": league.game_leaderboards,
+    "game_leaders": league.game_leaders,
     "team_best_90_game_stretch": league.team_best_90_game_stretch,
     "player_longest_scoring_streak": league.player_longest_scoring_streak,
     "graph_build": league.graph_build,
