@@ -28,6 +28,7 @@ QUERIES = {
     "url_funnel_conversion": web.url_funnel_conversion,
     "device_hits_grouping_sets": web.device_hits_grouping_sets,
     "referrer_rolling_metrics": web.referrer_rolling_metrics,
+    "referrer_rolling_metrics_days": web.referrer_rolling_metrics_days,
     "referrer_channels": web.referrer_channels,
     "web_events_device_enrich": web.web_events_device_enrich,
     "web_events_typed_join": web.web_events_typed_join,

@@ -380,7 +380,8 @@ def referrer_channels(spark: SparkSession, data_dir: str,
 
 
 def referrer_rolling_metrics(spark: SparkSession, data_dir: str, min_total: int = 500,
-                             rules: list[tuple[str, str]] | None = None) -> DataFrame:
+                             rules: list[tuple[str, str]] | None = None,
+                             frame: str = "rows") -> DataFrame:
     """Daily hits per referrer channel and URL with rolling and share metrics."""
     ev = web_events(spark, data_dir)
     partial = (ev.where(F.col("device_id").isNotNull())
@@ -391,7 +392,15 @@ def referrer_rolling_metrics(spark: SparkSession, data_dir: str, min_total: int
                           "url", "event_date", "_n")
              .where(F.col("referrer").isNotNull())
              .groupBy("referrer", "url", "event_date").agg(F.sum("_n").alias("count")))
-    return rolling_metrics(daily, ["referrer", "url"], "event_date", "count", min_total)
+    return rolling_metrics(daily, ["referrer", "url"], "event_date", "count", min_total, frame)
+
+
+def referrer_rolling_metrics_days(spark: SparkSession, data_dir: str, min_total: int = 500
+                                  ) -> DataFrame:
+    """The rolling referrer metrics with calendar-day weeks: this week is the day
+    and the 6 before it, the previous week the 7 days before that, so days
+    without hits count as zero instead of stretching the window."""
+    return referrer_rolling_metrics(spark, data_dir, min_total, frame="days")
 
 
 # --- enrichment and rollups ---------------------------------------------------
