@@ -6,26 +6,30 @@ of its adjacent pairs in the leaves of a segment tree, whose root holds the
 smallest rank and, among equals, the leftmost pair.  Merging the root's pair
 changes three leaves, and each change climbs to the root in logarithmic time.
 The trees of many pieces are rows of one array, so a step merges one pair in
-each of them at once.  Pieces met before come from a bounded cache.
+each of them at once.  Words met before come from a bounded cache.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
 import regex
 
+from strata.llm.text import blocks
+
 # Pieces of the byte-level vocabularies: English contractions, then letters,
 # digits or symbols with an optional leading space, then white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_PAIR = np.int64(1) << 62
-CACHE_PIECES = 400_000
-CELLS = 1 << 20
+CACHE_WORDS = 250_000
+CELLS = 1 << 18
+WORD_CHARS = 1 << 21
 
 
 @cache
@@ -49,6 +53,26 @@ def _set_leaves(tree: np.ndarray, row: np.ndarray, leaf: np.ndarray, value: np.n
         tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
 
 
+class WordCache(dict):
+    """Recently used words and their ids, in two generations of bounded size.
+
+    When the young generation is full it becomes the old one, whose words
+    return as they are used again.
+    """
+
+    def __init__(self) -> None:
+        self.old: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = self.old[word]
+        return found
+
+    def renew(self) -> None:
+        if len(self) > CACHE_WORDS:
+            self.old = dict(self)
+            self.clear()
+
+
 class BytePairEncoder:
     """Encodes and decodes with a vocabulary file of byte-level BPE (JSON)."""
 
@@ -71,9 +95,10 @@ class BytePairEncoder:
         self.pair_ranks = np.append(order, 0)
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.pieces = regex.compile(PIECES)
+        self.double_space = re.compile(r"\s\s")
         specials = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache()
 
     def _leaves(self, ids: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Leaf values of the pairs at ``left`` and ``right``: ``NO_PAIR`` if they do not merge."""
@@ -128,50 +153,58 @@ class BytePairEncoder:
         ends = (np.cumsum(kept.sum(axis=1)) * 4).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn(self, pieces: Sequence[str]) -> None:
-        """Encode pieces that are not in the cache yet, grouped by length."""
-        if len(self.known) + len(pieces) > CACHE_PIECES:
-            self.known.clear()
-        sized: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces:
-            data = piece.encode("utf-8", "surrogatepass")
-            sized.setdefault(1 << (len(data) - 1).bit_length(), []).append((piece, data))
+    def encode_pieces(self, pieces: Sequence[str]) -> dict[str, bytes]:
+        """Ids of each piece, worked out in groups of similar length."""
+        data = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        sized: dict[int, list[int]] = {}
+        for k, piece in enumerate(data):
+            sized.setdefault(1 << (len(piece) - 1).bit_length(), []).append(k)
+        out = {}
         for width, group in sized.items():
             step = max(1, CELLS // width)
             for k in range(0, len(group), step):
                 part = group[k : k + step]
-                self.known.update(zip([p for p, _ in part], self._merge([d for _, d in part], width)))
+                out.update(zip([pieces[i] for i in part], self._merge([data[i] for i in part], width)))
+        return out
+
+    def learn(self, words: set[str]) -> None:
+        """Add words to the cache: runs of text that begin with a space or the text itself."""
+        split = {word: self.pieces.findall(word) for word in words}
+        ids = self.encode_pieces(list({piece for pieces in split.values() for piece in pieces}))
+        self.known.renew()
+        self.known.update((word, b"".join([ids[p] for p in pieces])) for word, pieces in split.items())
+
+    def _words(self, text: str) -> list[str]:
+        """Cut a text before its spaces, but never inside a run of white space.
+
+        No piece reaches over such a cut, so words can be encoded one by one.
+        """
+        if not self.double_space.search(text):
+            first, *rest = text.split(" ")
+            return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
+        return self.pieces.findall(text)
 
-    def _split(self, text: str) -> Iterator[tuple[bool, str]]:
-        """Runs of ordinary text and the special tokens between them."""
+    def _parts(self, text: str) -> list[str | int]:
+        """The words of a text, and the ids of special tokens between them."""
         if self.specials is None or not any(s in text for s in self.special):
-            yield False, text
-            return
-        for i, part in enumerate(self.specials.split(text)):
-            if part:
-                yield i % 2 == 1, part
+            return self._words(text)
+        return [x for i, part in enumerate(self.specials.split(text)) if part
+                for x in ([self.special[part]] if i % 2 else self._words(part))]
 
     def encode_batch(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens in a text get their own ids."""
-        runs = [[(True, part) if special else (False, self.pieces.findall(part))
-                 for special, part in self._split(text)] for text in texts]
-        found: set[str] = set()
-        for parts in runs:
-            for special, part in parts:
-                if not special:
-                    found.update(part)
-        new = [p for p in found if p not in self.known]
-        if new:
-            before = len(self.known)
-            self.learn(new)
-            if len(self.known) < before + len(new):  # the cache was emptied on the way
-                self.learn([p for p in found if p not in self.known])
-        known = self.known.__getitem__
         out = []
-        for parts in runs:
-            data = b"".join([self.special[part].to_bytes(4, "little") if special
-                             else b"".join(map(known, part)) for special, part in parts])
-            out.append(np.frombuffer(data, "<u4"))
+        for part in blocks(texts, WORD_CHARS):
+            split = [self._parts(text) for text in texts[part]]
+            words = {word for parts in split for word in parts if isinstance(word, str)}
+            known, old = self.known, self.known.old
+            self.learn({word for word in words if word not in known and word not in old})
+            for parts in split:
+                try:
+                    data = b"".join(map(known.__getitem__, parts))
+                except KeyError:
+                    data = b"".join([x.to_bytes(4, "little") if isinstance(x, int) else known[x] for x in parts])
+                out.append(np.frombuffer(data, "<u4"))
         return out
 
     @cache

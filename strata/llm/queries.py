@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language
+from strata.llm import digests, language, quality
 from strata.llm.text import held_out
 from strata.sources.tables import read_table
 
@@ -15,3 +15,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out())
     model = language.fit(docs.where(~F.col("held_out")))
     return language.identify(docs, model).select("doc_id", "held_out", "language.*")
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document, learnt from labelled documents not held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out())
+    labels = read_table(spark, data_dir, "labels")
+    model = quality.fit(docs.where(~F.col("held_out")), labels)
+    return (quality.score(docs, model)
+            .select("doc_id", "held_out", F.col("quality_score").alias("score"),
+                    (F.col("quality_score") >= threshold).cast("int").alias("predicted")))
+
+
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, compared with each other and the next document."""
+    docs = read_table(spark, data_dir, "documents")
+    return digests.compare_with_edits(digests.with_next_text(docs))
