@@ -6,19 +6,22 @@ of its adjacent pairs in the leaves of a segment tree, whose root holds the
 smallest rank and, among equals, the leftmost pair.  Merging the root's pair
 changes three leaves, and each change climbs to the root in logarithmic time.
 The trees of many pieces are rows of one array, so a step merges one pair in
-each of them at once.  Words met before come from a bounded cache.
+each of them at once.  Pieces met before come from a bounded cache.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import regex
+import tiktoken
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.text import blocks
 
@@ -27,9 +30,9 @@ from strata.llm.text import blocks
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_PAIR = np.int64(1) << 62
-CACHE_WORDS = 250_000
+CACHE_PIECES = 250_000
 CELLS = 1 << 18
-WORD_CHARS = 1 << 21
+BATCH_CHARS = 1 << 21
 
 
 @cache
@@ -53,23 +56,24 @@ def _set_leaves(tree: np.ndarray, row: np.ndarray, leaf: np.ndarray, value: np.n
         tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
 
 
-class WordCache(dict):
-    """Recently used words and their ids, in two generations of bounded size.
+class PieceCache(dict):
+    """Recently used pieces and their ids, in two generations of bounded size.
 
-    When the young generation is full it becomes the old one, whose words
+    When the young generation is full it becomes the old one, whose pieces
     return as they are used again.
     """
 
-    def __init__(self) -> None:
-        self.old: dict[str, bytes] = {}
+    def __init__(self, fixed: dict[str, bytes]) -> None:
+        self.fixed = fixed
+        self.old = fixed
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = found = self.old[word]
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = found = self.old[piece]
         return found
 
     def renew(self) -> None:
-        if len(self) > CACHE_WORDS:
-            self.old = dict(self)
+        if len(self) > CACHE_PIECES:
+            self.old = self | self.fixed
             self.clear()
 
 
@@ -95,10 +99,9 @@ class BytePairEncoder:
         self.pair_ranks = np.append(order, 0)
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.pieces = regex.compile(PIECES)
-        self.double_space = re.compile(r"\s\s")
         specials = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-        self.known = WordCache()
+        self.known = PieceCache({t: i.to_bytes(4, "little") for t, i in self.special.items()})
 
     def _leaves(self, ids: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Leaf values of the pairs at ``left`` and ``right``: ``NO_PAIR`` if they do not merge."""
@@ -167,43 +170,25 @@ class BytePairEncoder:
                 out.update(zip([pieces[i] for i in part], self._merge([data[i] for i in part], width)))
         return out
 
-    def learn(self, words: set[str]) -> None:
-        """Add words to the cache: runs of text that begin with a space or the text itself."""
-        split = {word: self.pieces.findall(word) for word in words}
-        ids = self.encode_pieces(list({piece for pieces in split.values() for piece in pieces}))
-        self.known.renew()
-        self.known.update((word, b"".join([ids[p] for p in pieces])) for word, pieces in split.items())
-
-    def _words(self, text: str) -> list[str]:
-        """Cut a text before its spaces, but never inside a run of white space.
-
-        No piece reaches over such a cut, so words can be encoded one by one.
-        """
-        if not self.double_space.search(text):
-            first, *rest = text.split(" ")
-            return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
-        return self.pieces.findall(text)
-
-    def _parts(self, text: str) -> list[str | int]:
-        """The words of a text, and the ids of special tokens between them."""
+    def _parts(self, text: str) -> list[str]:
+        """The pieces of a text; a special token is a piece of its own."""
         if self.specials is None or not any(s in text for s in self.special):
-            return self._words(text)
-        return [x for i, part in enumerate(self.specials.split(text)) if part
-                for x in ([self.special[part]] if i % 2 else self._words(part))]
+            return self.pieces.findall(text)
+        return [x for i, part in enumerate(self.specials.split(text))
+                for x in ([part] if i % 2 else self.pieces.findall(part))]
 
     def encode_batch(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens in a text get their own ids."""
         out = []
-        for part in blocks(texts, WORD_CHARS):
+        for part in blocks(texts, BATCH_CHARS):
             split = [self._parts(text) for text in texts[part]]
-            words = {word for parts in split for word in parts if isinstance(word, str)}
+            self.known.renew()
             known, old = self.known, self.known.old
-            self.learn({word for word in words if word not in known and word not in old})
+            found = set().union(*split)
+            self.known.update(self.encode_pieces(
+                [p for p in found if p not in known and p not in old]))
             for parts in split:
-                try:
-                    data = b"".join(map(known.__getitem__, parts))
-                except KeyError:
-                    data = b"".join([x.to_bytes(4, "little") if isinstance(x, int) else known[x] for x in parts])
+                data = b"".join([known[p] for p in parts])
                 out.append(np.frombuffer(data, "<u4"))
         return out
 
@@ -235,3 +220,27 @@ def encoder(path: str) -> BytePairEncoder:
 def vocabulary_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+@cache
+def library_encoding(path: str) -> tiktoken.Encoding:
+    """The same vocabulary in the tiktoken library, for jobs that only need ids or counts."""
+    own = encoder(path)
+    ranks = {token: i for i, token in own.bytes_of.items() if i not in own.special.values()}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=own.special)
+
+
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with a struct column ``tokens``: ``ids`` and the text ``decoded`` from them.
+
+    A null text counts as empty and has no ids.  A column already called
+    ``tokens`` is replaced; all others are kept.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        own = encoder(path)
+        ids = own.encode_batch(list(texts.fillna("")))
+        return pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "decoded": [own.decode(i) for i in ids]})
+
+    return docs.withColumn("tokens", encode("text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import digests, language, quality
+from strata.llm import bpe, digests, language, near_duplicates, quality
 from strata.llm.text import held_out
 from strata.sources.tables import read_table
 
@@ -31,3 +31,17 @@ def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, compared with each other and the next document."""
     docs = read_table(spark, data_dir, "documents")
     return digests.compare_with_edits(digests.with_next_text(docs))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_documents(docs, vocabulary or bpe.vocabulary_path())
+    return encoded.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles have a Jaccard similarity of 0.9 or more."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
