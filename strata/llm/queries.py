@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, digests, language, near_duplicates, quality
+from strata.llm import (bpe, digests, language, main_text, near_duplicates, outliers, packing,
+                        personal_data, quality, token_totals)
 from strata.llm.text import held_out
+from strata.session import shared_dir
 from strata.sources.tables import read_table
 
 
@@ -45,3 +49,36 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
 def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles have a Jaccard similarity of 0.9 or more."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of at most 1024 tokens, a row per piece."""
+    return packing.pack(read_table(spark, data_dir, "documents"), vocabulary or bpe.vocabulary_path())
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document and whether it is kept."""
+    return outliers.judge(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def corpus_token_totals(spark: SparkSession, data_dir: str, vocabularies: list[str] | None = None,
+                        table: str | None = None, batch: str = "load") -> DataFrame:
+    """Token totals by source, language and tokenizer after committing all documents as one batch.
+
+    ``table`` is the kept delta table; by default a new one in the shared folder.
+    """
+    totals = token_totals.TokenTotals(spark, table or f"{shared_dir(spark)}/token-totals-{uuid.uuid4().hex}")
+    counted = token_totals.count_tokens(read_table(spark, data_dir, "documents"), vocabularies or [bpe.vocabulary_path()])
+    totals.commit(batch, token_totals.signed_changes(None, counted))
+    return totals.totals()
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the matches by pattern, and all spans."""
+    return personal_data.summary(personal_data.find(read_table(spark, data_dir, "documents")))

@@ -80,14 +80,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each word of a text, with A-Z taken as a-z.
+def word_hashes(text: str, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word of a text, by default with A-Z taken as a-z.
 
     Words are runs of anything but the space and the control characters 9 to
     13.  The hash of a word is a difference of two running sums over the
     text's bytes, so the cost does not depend on the number of words.
     """
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+    encoded = text.encode("utf-8", "surrogatepass")
+    data = np.frombuffer(encoded.lower() if fold_case else encoded, np.uint8)
     gap = (data == SPACE) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(np.concatenate(([True], gap, [True]))))
     starts, ends = edges[0::2], edges[1::2]
