@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -30,7 +30,7 @@ from strata.llm.text import blocks
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 NO_PAIR = np.int64(1) << 62
-CACHE_PIECES = 250_000
+CACHE_PIECES = 200_000
 CELLS = 1 << 18
 BATCH_CHARS = 1 << 21
 
@@ -231,16 +231,20 @@ def library_encoding(path: str) -> tiktoken.Encoding:
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with a struct column ``tokens``: ``ids`` and the text ``decoded`` from them.
+    """``doc_id``, the token ``ids`` of each text and the text ``decoded`` from them.
 
-    A null text counts as empty and has no ids.  A column already called
-    ``tokens`` is replaced; all others are kept.
+    A null text counts as empty and has no ids.  Results leave a task in small
+    blocks, so its memory does not depend on the batch size.
     """
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(path)
-        ids = own.encode_batch(list(texts.fillna("")))
-        return pd.DataFrame({"ids": [i.astype(np.int32) for i in ids], "decoded": [own.decode(i) for i in ids]})
-
-    return docs.withColumn("tokens", encode("text"))
+        for batch in batches:
+            texts = list(batch["text"].fillna(""))
+            for part in blocks(texts, BATCH_CHARS):
+                ids = own.encode_batch(texts[part])
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "ids": [i.view(np.int32) for i in ids],
+                                    "decoded": [own.decode(i) for i in ids]})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        encode, "doc_id long, ids array<int>, decoded string")

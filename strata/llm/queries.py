@@ -41,9 +41,9 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode_documents(docs, vocabulary or bpe.vocabulary_path())
-    return encoded.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"),
-                          F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
