@@ -82,13 +82,12 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     @F.pandas_udf("n_shingles long, set_id long, keys array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = shingles(word_hashes(text or ""), words)
-            rows.append((len(found), _set_id(found), fragment_keys(found, percent).view(np.int64))
-                        if len(found) else (0, None, None))
-        out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "keys"])
-        return out.astype({"set_id": "Int64"})
+        sets = [shingles(word_hashes(text or ""), words) for text in texts]
+        return pd.DataFrame({
+            "n_shingles": [len(s) for s in sets],
+            "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64"),
+            "keys": [fragment_keys(s, percent).view(np.int64) if len(s) else None for s in sets],
+        })
 
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 

@@ -92,7 +92,7 @@ def learn_patterns(words: DataFrame, rounds: int = 3, least_seeds: int = 20, sur
     """Patterns that announce an identifier: ``before`` and ``kind``.
 
     ``words`` has ``before``, ``value`` and ``kind``, null unless the word is
-    part of a seed.  A pattern's score for a kind is the mean of what is known of
+    part of a seed; then ``value`` is the whole seed.  A pattern's score for a kind is the mean of what is known of
     its instances, with four doubtful ones added; an instance that is no seed
     is as good as the best pattern it follows.
     """
@@ -112,7 +112,7 @@ def learn_patterns(words: DataFrame, rounds: int = 3, least_seeds: int = 20, sur
 
 def _named(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(F.lit(KINDS.index(kind)).alias("order"), s["start"].alias("start"),
-                                                 s["end"].alias("end"), F.lit(kind).alias("kind")))
+                                                 s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")))
 
 
 def _count(kind: str) -> Column:
@@ -138,11 +138,13 @@ def find(docs: DataFrame) -> DataFrame:
                              F.when(F.col("text").rlike("[0-9]"), context_words(F.col("text"))).alias("words")))
     words = found.where("size(words) > 0").select("doc_id", "text_key", "base", F.explode("words").alias("word"))
     inside = F.filter("base", lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start")))
-    words = kept(words.distinct().select("doc_id", "text_key", "word.*", F.get(inside, F.lit(0))["kind"].alias("kind")))
+    seed = F.get(inside, F.lit(0))
+    words = kept(words.distinct().select("doc_id", "text_key", "word.start", "word.end", "word.before", seed["kind"].alias("kind"),
+                                         F.coalesce(seed["value"], F.col("word.value")).alias("value")))
     more = (words.where("kind IS NULL").drop("kind").join(if_small(kept(learn_patterns(words))), "before")
             .select("doc_id", "text_key", F.struct(
                 (F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1).cast("int").alias("order"),
-                "start", "end", "kind").alias("span"))
+                "start", "end", "kind", "value").alias("span"))
             .groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("more")))
     return (found.join(if_small(kept(more)), ["doc_id", "text_key"], "left")
             .select("doc_id", "text_key", "base",
