@@ -6,8 +6,10 @@ fragments.  The fragments serve twice.
 *Candidates.*  Two linked sets differ in at most k shingles, k following from
 their sizes and the threshold.  Cut into more than k fragments, at least one
 fragment without a difference remains, so linked sets share the digest of a
-whole fragment.  Passages that many documents share don't fill a fragment and
-link nothing.
+whole fragment.  Shingles that are common in a sample are left out of the
+digests: without them two sets differ in no more shingles than before, so no
+candidate is lost whatever the sample, and passages that many documents share
+make no candidates.
 
 *Overlaps.*  The shingles that two sets don't share are counted fragment by
 fragment and summed per pair.
@@ -37,6 +39,7 @@ from strata.llm.text import MIX_A, MIX_B, mix, shingles, word_hashes
 
 CLASS_RATIO = 1.6
 PARTS = 4
+SHORT_BITS = 40
 
 
 def _set_id(found: np.ndarray) -> int:
@@ -48,15 +51,20 @@ def size_class(size: int) -> int:
     return math.floor(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
 
 
-def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
+def fragment_keys(found: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of which sets linked at ``percent`` share at least one, unless they are equal.
 
     Fragments depend on the class of the larger set's size, so a set has keys
     for its own class and, if a larger partner may be there, for the next.  An
     empty fragment can't be a key.  A set with too few others also gets its
-    first shingles as keys: linked sets share one of these, too.
+    first shingles as keys: linked sets share one of these, too, or have hardly
+    any shingle that isn't common.  Those sets get their first shingles of all.
     """
     size = len(found)
+    first = size - math.ceil(size * percent / 100 - 1e-9) + 1
+    every = found
+    if len(common):
+        found = found[common[np.minimum(np.searchsorted(common, found), len(common) - 1)] != found]
     keys = []
     own = size_class(size)
     sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(found * MIX_A + np.uint64(1)))))
@@ -67,18 +75,35 @@ def fragment_keys(found: np.ndarray, percent: int) -> np.ndarray:
             continue
         count = differences + 2 + differences // 16
         cuts = (np.arange(count + 1, dtype=np.float64) * (2.0**64 / count))[1:-1].astype(np.uint64)
-        bounds = np.concatenate(([0], np.searchsorted(found, cuts), [size]))
+        bounds = np.concatenate(([0], np.searchsorted(found, cuts), [len(found)]))
         filled = np.flatnonzero(np.diff(bounds))
         label = mix(np.uint64(level << 32) + filled.astype(np.uint64))
         keys.append(mix(sums[bounds[filled + 1]] - sums[bounds[filled]] + label))
         if len(filled) <= differences:
-            first = found[: size - math.ceil(size * percent / 100 - 1e-9) + 1]
-            keys.append(mix(first ^ mix(np.array([level + 1], np.uint64))))
+            keys.append(mix(found[:first] ^ mix(np.array([2 * level], np.uint64))))
+            if len(found) < first:
+                keys.append(mix(every[:first] ^ mix(np.array([2 * level + 1], np.uint64))))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int = 4) -> np.ndarray:
+    """Shingles of at least ``least`` of about ``sample`` documents, picked by a hash of their text."""
+    grain = 1 << 30
+    share = int(min(1.0, sample / max(1, docs.count())) * grain)
+    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(grain)) < share)
+
+    @F.pandas_udf("array<long>")
+    def listed(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(word_hashes(t or ""), words).view(np.int64) for t in texts])
+
+    counted = (picked.select(F.explode(listed("text")).alias("shingle")).groupBy("shingle").count()
+               .where(F.col("count") >= least).select("shingle").toArrow())
+    return np.sort(counted["shingle"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (null without words) and candidate ``keys`` of each document."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
     @F.pandas_udf("n_shingles long, set_id long, keys array<long>")
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -86,7 +111,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return pd.DataFrame({
             "n_shingles": [len(s) for s in sets],
             "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64"),
-            "keys": [fragment_keys(s, percent).view(np.int64) if len(s) else None for s in sets],
+            "keys": [fragment_keys(s, percent, common.value).view(np.int64) if len(s) else None for s in sets],
         })
 
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
@@ -107,20 +132,24 @@ def shingle_parts(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(cut("text").alias("s")).select("s.*")
 
 
-def candidate_leaders(signed: DataFrame) -> DataFrame:
+def candidate_leaders(signed: DataFrame, plain: DataFrame) -> DataFrame:
     """Pairs (``leader``, ``member``) of sets such that sets with a common key have a common leader.
 
     The leader of a key is the set that shares most keys with others: in a
-    group of edited copies that is the least edited one.
+    group of edited copies that is the least edited one.  ``plain`` has the
+    rows of ``signed`` without their keys, which are cheaper to work out twice
+    than to store.  Most keys occur once; they are sorted out by a part of
+    their bits, as that is all that has to be shuffled for it.
     """
-    sets = signed.where("set_id IS NOT NULL")
+    sets = plain.where("set_id IS NOT NULL")
     firsts = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = kept(sets.select("doc_id", "set_id").join(firsts, "set_id").where("doc_id > first")
                   .select("doc_id", "set_id"))
-    keyed = (sets.join(if_small(copies), ["doc_id", "set_id"], "left_anti")
+    keyed = (signed.where("set_id IS NOT NULL").join(if_small(copies), ["doc_id", "set_id"], "left_anti")
              .select("set_id", F.explode("keys").alias("key")))
-    shared = kept(keyed.groupBy("key").count().where("count > 1").select("key"))
-    members = kept(keyed.join(if_small(shared), "key").distinct())
+    short = F.shiftrightunsigned("key", 64 - SHORT_BITS).alias("short")
+    shared = kept(keyed.select(short).groupBy("short").count().where("count > 1").select("short"))
+    members = kept(keyed.select("set_id", "key", short).join(if_small(shared), "short").select("set_id", "key").distinct())
     weight = members.groupBy("set_id").agg(F.count("*").alias("weight"))
     leaders = (members.join(weight, "set_id").groupBy("key")
                .agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("leader")))
@@ -132,12 +161,13 @@ def _xor(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
-def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, signed: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all sets of a similarity of ``percent`` or more."""
     far, near = 100 + percent, 100 - percent   # linked: far * differences <= near * (size + size)
-    pairs = kept(candidate_leaders(signed))
+    pairs = kept(candidate_leaders(signed, plain))
+    pairs = pairs.join(pairs.groupBy("leader").agg((F.count("*") > 1).alias("several")), "leader")
     active = pairs.select(F.explode(F.array("leader", "member")).alias("set_id")).distinct()
-    chosen = kept(signed.join(active, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    chosen = kept(plain.join(active, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     texts = docs.join(if_small(chosen.select("doc_id")), "doc_id", "left_semi")
     parts = kept(shingle_parts(texts, words).dropDuplicates(["set_id"])
                  .select("set_id", "size", F.posexplode("parts").alias("part", "shingles")))
@@ -145,9 +175,10 @@ def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataF
     side = lambda name: parts.select(F.col("set_id").alias(name), "part", F.col("shingles").alias(f"{name}_shingles"),
                                      F.col("size").alias(f"{name}_size"))
     compared = kept(pairs.join(side("member"), "member").join(side("leader"), ["leader", "part"])
-                    .select("leader", "member", "part", "leader_size", "member_size",
-                            _xor("member_shingles", "leader_shingles").alias("apart")))
-    excess = (F.sum(F.size("apart")) * far - F.first("member_size") * near).alias("excess")
+                    .withColumn("apart", _xor("member_shingles", "leader_shingles"))
+                    .select("leader", "member", "part", "leader_size", "member_size", F.size("apart").alias("n_apart"),
+                            F.when(F.col("several"), F.col("apart")).alias("apart")))
+    excess = (F.sum("n_apart") * far - F.first("member_size") * near).alias("excess")
     led = kept(compared.groupBy("leader", "member").agg(excess, F.first("leader_size").alias("leader_size"))
                .withColumn("led", F.col("excess") <= F.col("leader_size") * near))
     found = led.where("led").select(F.col("leader").alias("a"), F.col("member").alias("b"))
@@ -161,7 +192,8 @@ def links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataF
               .where("2 * n > members").groupBy("leader", "part").agg(F.collect_list("shingle").alias("common")))
     centred = kept(group.join(common, ["leader", "part"], "left")
                    .withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
-                   .select("leader", "member", "part", "member_size", _xor("apart", "common").alias("apart")))
+                   .select("leader", "member", "part", "member_size", _xor("apart", "common").alias("apart"))
+                   .withColumn("n_apart", F.size("apart")))
     by_shingle = centred.select("leader", "member", F.explode("apart").alias("shingle"))
     repeated = by_shingle.groupBy("leader", "shingle").count().where("count > 1").drop("count")
     repeated = kept(by_shingle.join(repeated, ["leader", "shingle"]))
@@ -202,9 +234,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     row for each row of ``docs``.
     """
     docs = docs.select("doc_id", "text")
-    signed = kept(signatures(docs, words, percent))
-    roots = components(links(docs, signed, words, percent))
-    plain = signed.select("doc_id", "n_shingles", "set_id")
+    signed = signatures(docs, words, percent)
+    plain = kept(signed.select("doc_id", "n_shingles", "set_id"))
+    roots = components(links(docs, signed, plain, words, percent))
     named = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
