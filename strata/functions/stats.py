@@ -1,166 +1,45 @@
-"""Two-sided p-values for z and Welch t statistics.
+"""Two-sided p-values for z and Student-t statistics as column expressions.
 
-Spark has no normal or Student-t distribution function, so they are built
-from column arithmetic: the complementary error function by a rational
-approximation (fractional error below 1.2e-7), log-gamma by the Lanczos
-series, and the regularized incomplete beta function by its continued
-fraction, iterated with ``aggregate`` over a fixed sequence.  Everything
-stays in the JVM.  Plain-Python versions of the same functions serve as the
-reference in the tests and as a pandas UDF fallback.
+Spark has neither distribution, so the tail is integrated numerically.  With
+s = sqrt(dof) * atan(t / sqrt(dof)), the density of Student's t becomes
+proportional to cos(s / sqrt(dof)) ** (dof - 1), which tends to the normal
+exp(-s * s / 2).  The p-value is the share of the area beyond the statistic, so
+no normalising constant is needed.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+STEPS = 4000      # even, as Simpson's rule takes intervals in pairs
+REACH = 40.0      # standard deviations after which the normal density counts as 0
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
 
+def _log_density(s: Column, dof: Column) -> Column:
+    student = (dof - 1) * F.log(F.greatest(F.cos(s / F.sqrt(dof)), F.lit(1e-300)))
+    return F.when(dof.isNull(), -s * s / 2).otherwise(student)
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
 
+def _area(low: Column, high: Column, dof: Column) -> Column:
+    """Simpson's rule for the density between two bounds."""
+    width = (high - low) / STEPS
+    weight = lambda k: F.when((k == 0) | (k == STEPS), 1.0).when(k % 2 == 1, 4.0).otherwise(2.0)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(STEPS)), F.lit(0.0), lambda total, k: (
+        total + weight(k) * F.exp(_log_density(low + width * k, dof)))) * width / 3
 
-def normal_two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2.0))
 
+def two_sided_p_value(statistic: Column, dof: Column) -> Column:
+    """Normal two-sided p-value where ``dof`` is NULL, Student-t otherwise.
 
-def t_two_sided(t: float, dof: float) -> float:
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-def _p_values(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    out = []
-    for s, d in zip(stat, dof):
-        if s is None or pd.isna(s) or not np.isfinite(s):
-            out.append(None)
-        elif d is None or pd.isna(d):
-            out.append(normal_two_sided(float(s)))
-        elif d <= 0 or not np.isfinite(d):
-            out.append(None)
-        else:
-            out.append(t_two_sided(float(s), float(d)))
-    return pd.Series(out, dtype="float64")
-
-
-def two_sided_p_value_udf(statistic: Column, dof: Column) -> Column:
-    """Pandas UDF form of :func:`two_sided_p_value`."""
-    return F.pandas_udf(_p_values, T.DoubleType())(statistic, dof)
-
-
-# Coefficients of the rational approximation of erfc(x) for x >= 0.
-ERFC_COEFFICIENTS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                     0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-
-# Coefficients of the Lanczos series for log-gamma.
-LANCZOS_COEFFICIENTS = [76.18009172947146, -86.50532032941677, 24.01409824083091,
-                        -1.231739572450155, 0.1208650973866179e-2, -0.5395239384953e-5]
-
-_TINY = 1e-300
-_FRACTION_STEPS = 300
-
-
-def erfc_col(x: Column) -> Column:
-    """erfc(x) for x >= 0."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
-    for c in reversed(ERFC_COEFFICIENTS[:-1]):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
-
-
-def log_gamma_col(x: Column) -> Column:
-    """ln Gamma(x) for x > 0."""
-    tmp = x + 5.5
-    tmp = tmp - (x + 0.5) * F.log(tmp)
-    series = F.lit(1.000000000190015)
-    for j, c in enumerate(LANCZOS_COEFFICIENTS, start=1):
-        series = series + F.lit(c) / (x + j)
-    return -tmp + F.log(F.lit(2.5066282746310005) * series / x)
-
-
-def _guard(v: Column) -> Column:
-    return F.when(F.abs(v) < _TINY, F.lit(_TINY)).otherwise(v)
-
-
-def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
-    """Continued fraction of the incomplete beta function (modified Lentz).
-
-    Each element of the sequence is one half-step (alternately the even and
-    the odd coefficient), so the lambda body stays small.
+    NULL for a missing statistic and for ``dof`` of 0 or less.
     """
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    d0 = F.lit(1.0) / _guard(F.lit(1.0) - qab * x / qap)
-    start = F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h"))
-
-    def step(acc, k):
-        m = F.ceil(k.cast("double") / 2.0)
-        m2 = m * 2.0
-        coefficient = F.when(
-            k % 2 == 1, m * (b - m) * x / ((qam + m2) * (a + m2))
-        ).otherwise(-(a + m) * (qab + m) * x / ((a + m2) * (qap + m2)))
-        d = F.lit(1.0) / _guard(F.lit(1.0) + coefficient * acc["d"])
-        c = _guard(F.lit(1.0) + coefficient / acc["c"])
-        return F.struct(c.alias("c"), d.alias("d"), (acc["h"] * d * c).alias("h"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * _FRACTION_STEPS)), start, step)["h"]
-
-
-def regularized_beta_col(a: Column, b: Column, x: Column) -> Column:
-    """I_x(a, b) for 0 <= x <= 1."""
-    front = F.exp(log_gamma_col(a + b) - log_gamma_col(a) - log_gamma_col(b)
-                  + a * F.log(x) + b * F.log1p(-x))
-    direct = front * _beta_fraction(a, b, x) / a
-    mirrored = F.lit(1.0) - front * _beta_fraction(b, a, F.lit(1.0) - x) / b
-    inner = F.when(x < (a + 1.0) / (a + b + 2.0), direct).otherwise(mirrored)
-    return F.when(x <= 0, F.lit(0.0)).when(x >= 1, F.lit(1.0)).otherwise(inner)
-
-
-def two_sided_p_value(statistic: Column, dof: Column) -> Column:
-    """Normal two-sided p-value where ``dof`` is NULL, Student-t otherwise."""
-    z = F.abs(statistic)
-    normal = erfc_col(z / F.lit(math.sqrt(2.0)))
-    student = regularized_beta_col(dof / 2.0, F.lit(0.5), dof / (dof + statistic * statistic))
-    return (F.when(statistic.isNull() | F.isnan(statistic), F.lit(None).cast("double"))
-            .when(dof.isNull(), normal)
-            .when(dof <= 0, F.lit(None).cast("double"))
-            .otherwise(student))
+    size = F.abs(statistic.cast("double"))
+    dof = dof.cast("double")
+    end = F.when(dof.isNull(), F.lit(REACH)).otherwise(F.least(F.lit(REACH), F.sqrt(dof) * math.pi / 2))
+    place = F.when(dof.isNull(), size).otherwise(F.sqrt(dof) * F.atan(size / F.sqrt(dof)))
+    place = F.least(place, end)
+    share = _area(place, end, dof) / _area(F.lit(0.0), end, dof)
+    return F.when(statistic.isNotNull() & ~F.isnan(statistic) & (dof.isNull() | (dof > 0)), share)

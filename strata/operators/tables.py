@@ -22,7 +22,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str],
     One full outer join on the keys (NULL-safe); the result is the next
     version of the table, to be written in place of the old one.
     """
-    t, u = target.alias("t"), updates.withColumn("_upd", F.lit(True)).alias("u")
+    t, u = target.withColumn("_old", F.lit(True)).alias("t"), updates.withColumn("_upd", F.lit(True)).alias("u")
     cond = None
     for k in keys:
         c = F.col(f"t.{k}").eqNullSafe(F.col(f"u.{k}"))
@@ -37,7 +37,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str],
             cols.append(F.when(hit, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
             src = F.col(f"u.{c}") if c in updates.columns else F.lit(None)
-            cols.append(F.when(F.col(f"t.{keys[0]}").isNotNull() | ~hit, F.col(f"t.{c}"))
+            cols.append(F.when(F.col("t._old").isNotNull() | ~hit, F.col(f"t.{c}"))
                         .otherwise(src).alias(c))
     return joined.select(*cols)
 

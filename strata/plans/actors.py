@@ -49,7 +49,7 @@ def actors_backfill(spark: SparkSession, data_dir: str, start: int | None = None
     snaps = backfill_items(items, start=start, end=end, **_item_args()).select(*ACTOR_COLUMNS)
     store = TableStore.for_source(spark, data_dir)
     store.write(snaps, "actors", partition_by="current_year", cluster_by=[KEY])
-    return store.read("actors").select(*ACTOR_COLUMNS)
+    return store.read("actors").where(F.col("current_year").between(start, end)).select(*ACTOR_COLUMNS)
 
 
 def actors_cumulate_year(spark: SparkSession, data_dir: str, year: int | None = None

@@ -64,7 +64,7 @@ def players_backfill(spark: SparkSession, data_dir: str, end: int | None = None,
         return snaps
     store = TableStore.for_source(spark, data_dir)
     store.write(snaps, "players", partition_by="current_season", cluster_by=[KEY])
-    return store.read("players").select(*PLAYER_COLUMNS)
+    return store.read("players").where(F.col("current_season") <= end).select(*PLAYER_COLUMNS)
 
 
 def players_snapshot(spark: SparkSession, data_dir: str, season: int) -> DataFrame:

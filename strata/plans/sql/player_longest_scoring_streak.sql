@@ -12,7 +12,7 @@ gm AS (
     FROM games) WHERE rn = 1),
 j AS (
   SELECT pg.player_id, pg.pts, gm.game_date_est, pg.game_id
-  FROM pg JOIN gm ON gm.game_id = pg.game_id),
+  FROM pg LEFT JOIN gm ON gm.game_id = pg.game_id),
 r AS (
   SELECT *, coalesce(pts > 10, FALSE) AS ok,
          sum(CASE WHEN coalesce(pts > 10, FALSE) THEN 0 ELSE 1 END) OVER (

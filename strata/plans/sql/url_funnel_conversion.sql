@@ -1,5 +1,5 @@
 WITH hits AS (
-  SELECT DISTINCT url, host, user_id, event_time,
+  SELECT DISTINCT url, user_id, event_time,
          CAST(timezone('UTC', event_time) AS DATE) AS dt
   FROM web_events WHERE user_id IS NOT NULL),
 marked AS (

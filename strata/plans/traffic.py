@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.sources.schemas import TRAFFIC_LOG
 from strata.sources.store import TableStore
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 from strata.streaming.traffic import (PARSED_COLUMNS, batch_partition_writer,
                                       end_of_input_marker, geo_enrich, parse_records,
                                       parsed_events, read_log_stream, run_stream, session_stats,
@@ -36,19 +36,27 @@ class StreamRun:
         self.root = store.path(f"streams/{job}/{run or uuid.uuid4().hex}")
         self.checkpoint = f"{self.root}/checkpoint"
         self.control = f"{self.root}/control"
-        self.source = data_dir
+        # One file or a folder of files; only as a pattern may a stream's path be a file.
+        self.source = table_path(data_dir, "traffic_log") + "*"
+        self.resumable = run is not None
         spark.createDataFrame([], TRAFFIC_LOG).write.mode("append").parquet(self.control)
 
     def sink(self, name: str = "sink") -> str:
         return f"{self.root}/{name}"
 
     def raw_stream(self) -> DataFrame:
-        return read_log_stream(self.spark, self.source, "traffic_log.parquet").unionByName(
+        return read_log_stream(self.spark, self.source).unionByName(
             read_log_stream(self.spark, self.control))
 
     def drain(self, start) -> None:
-        """Run to the end of the available input, then close everything still open."""
+        """Run to the end of the available input, then close everything still open.
+
+        A named run goes on later from its checkpoint, so its open windows stay
+        open: closing them would make all records of the next run late.
+        """
         start().awaitTermination()
+        if self.resumable:
+            return
         end_of_input_marker(self.spark, self.control, END_OF_INPUT)
         start().awaitTermination()
 

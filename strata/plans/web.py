@@ -293,7 +293,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, end=None) -> Data
     states = growth_accounting(_user_activity(ev), USER, end).select(*GROWTH_COLUMNS)
     store = _store(spark, data_dir)
     store.write(states, "users_growth_accounting", partition_by="date", cluster_by=[USER])
-    return store.read("users_growth_accounting").select(*GROWTH_COLUMNS)
+    return store.read("users_growth_accounting").where(F.col("date") <= F.lit(end)).select(*GROWTH_COLUMNS)
 
 
 def growth_accounting_incremental(spark: SparkSession, data_dir: str, day=None,
@@ -341,7 +341,7 @@ def url_funnel_conversion(spark: SparkSession, data_dir: str, min_hits: int = 10
     """Per URL, the share of hits followed later the same day by the sign-up page."""
     ev = web_events(spark, data_dir)
     return funnel_conversion(ev, USER, TS, "url", target, min_hits,
-                             identity=["url", "host", USER, TS])
+                             identity=["url", USER, TS])
 
 
 DEVICE_SETS = [["os_type", "device_type", "browser_type"], ["browser_type"], ["device_type"],

@@ -12,16 +12,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "strata",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session configured the way the library expects: UTC, AQE on, no UI.
 
+    On a local master there are 8 shuffle partitions unless
+    ``shuffle_partitions`` says otherwise; a cluster keeps its own setting.
+
     On a cluster, pass the shared checkpoint folder in ``extra`` (or in the
     cluster's defaults); locally a fresh folder under the system temp dir is
     used when none is set.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

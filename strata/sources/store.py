@@ -41,7 +41,8 @@ class TableStore:
         continues from the partitions the previous run wrote.  Without it the
         tables are private to this application, under ``spark.checkpoint.dir``.
         """
-        digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+        digest = hashlib.sha1(place.encode()).hexdigest()[:12]
         kept = spark.conf.get(TABLES_CONF, None)
         if kept:
             return cls(spark, f"{kept.rstrip('/')}/{digest}")
@@ -101,8 +102,12 @@ class TableStore:
 
     def write_and_read(self, df: DataFrame, name: str, column: str, value,
                        columns: list[str]) -> DataFrame:
-        """Write one partition and return it as stored."""
-        self.write(df, name, partition_by=column)
+        """Replace one partition and return it as stored.
+
+        The partition's folder itself is overwritten, so that a rerun without
+        rows leaves an empty partition and not the rows of the run before.
+        """
+        df.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
         return self.read_partition(name, column, value, columns) or _empty_like(df, columns)
 
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.stats import normal_two_sided, t_two_sided
+from reference_stats import normal_two_sided, t_two_sided
 from strata.plans import experiments
 from strata.sources.tables import read_table
 

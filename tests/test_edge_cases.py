@@ -6,7 +6,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.stats import normal_two_sided, t_two_sided
+from reference_stats import normal_two_sided, t_two_sided
 from strata.operators.activity import activity_flags, datelist_to_bits
 from strata.operators.contracts import check_contract, conform
 from strata.operators.dedupe import dedupe

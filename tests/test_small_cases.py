@@ -1,53 +1,33 @@
-"""Scoring streaks, team vertices and monthly first-day sums on hand-written rows."""
-
-from pyspark.sql import functions as F
-from pyspark.testing import assertDataFrameEqual
+"""Streaks, team vertices and sums over month arrays on rows made up for the tests."""
 
 from strata.operators.activity import sum_array_positions
 from strata.operators.scd import scd2_streaks
 from strata.plans.league import team_vertices_from
 
 
-def test_scoring_class_streaks(spark):
-    rows = spark.createDataFrame(
-        [("Player A", 2001, "Good"), ("Player A", 2002, "Good"), ("Player A", 2003, "Bad"),
-         ("Player B", 2003, "Bad")],
-        "player_name string, current_season bigint, scoring_class string")
-    runs = scd2_streaks(rows, ["player_name"], "current_season", ["scoring_class"],
-                        "start_date", "end_date")
-    expected = spark.createDataFrame(
-        [("Player A", "Good", 2001, 2002), ("Player A", "Bad", 2003, 2003),
-         ("Player B", "Bad", 2003, 2003)],
-        "player_name string, scoring_class string, start_date bigint, end_date bigint")
-    assertDataFrameEqual(runs.select(*expected.columns), expected)
-
-
-def test_team_vertex_keeps_greatest_nickname(spark):
-    teams = spark.createDataFrame(
-        [(1, "GSW", "Warriors", "San Francisco", "Chase Center", 1900),
-         (1, "GSW", "Bad Warriors", "San Francisco", "Chase Center", 1900)],
-        "team_id bigint, abbreviation string, nickname string, city string, arena string, "
-        "yearfounded bigint")
-    out = team_vertices_from(teams).collect()
-    assert len(out) == 1
-    vertex = out[0]
-    assert (vertex.identifier, vertex.type) == (1, "team")
-    assert vertex.properties == {"abbreviation": "GSW", "nickname": "Warriors",
-                                 "city": "San Francisco", "arena": "Chase Center",
-                                 "year_founded": "1900"}
-
-
-def test_monthly_hits_sums_first_days_of_one_partition(spark):
-    rows = spark.createDataFrame(
-        [("2023-03-01", [0, 1, 3], "2023-03-01"), ("2023-03-01", [1, 2, 3], "2023-03-01"),
-         ("2023-04-01", [], "2023-03-01"), ("2023-04-01", [5, 6, 7], "")],
-        "month_start string, hit_array array<bigint>, date_partition string")
-    out = sum_array_positions(rows.where(F.col("date_partition") == "2023-03-01"),
-                              ["month_start"], "hit_array",
-                              {"num_hits_first_day": 1, "num_hits_second_day": 2,
-                               "num_hits_third_day": 3})
-    expected = spark.createDataFrame(
-        [("2023-03-01", 1, 3, 6), ("2023-04-01", 0, 0, 0)],
-        "month_start string, num_hits_first_day bigint, num_hits_second_day bigint, "
-        "num_hits_third_day bigint")
-    assertDataFrameEqual(out, expected)
+def test_streaks_break_on_change_and_on_return(spark):
+    tiers = {"Ilka": {2011: "star", 2012: "star", 2013: "average", 2014: "star"}, "Tomé": {2012: "bad"}}
+    rows = [(name, year, tier) for name, years in tiers.items() for year, tier in years.items()]
+    runs = scd2_streaks(spark.createDataFrame(rows, "name string, season bigint, tier string"),
+                        ["name"], "season", ["tier"], "first", "last")
+    found = {(r["name"], r["tier"], r["first"], r["last"]) for r in runs.collect()}
+    assert found == {("Ilka", "star", 2011, 2012), ("Ilka", "average", 2013, 2013),
+                     ("Ilka", "star", 2014, 2014), ("Tomé", "bad", 2012, 2012)}
+
+
+def test_one_vertex_per_team_with_the_last_nickname(spark):
+    schema = ("team_id bigint, abbreviation string, nickname string, city string, arena string, "
+              "yearfounded bigint")
+    teams = [(70, "OTT", nickname, "Ottersby", "Mill Hall", 1988) for nickname in ("Anglers", "Otters", "Bears")]
+    teams.append((71, "ELM", "Elms", "Elmford", None, 1990))
+    found = {v.identifier: v for v in team_vertices_from(spark.createDataFrame(teams, schema)).collect()}
+    assert sorted(found) == [70, 71]
+    assert found[70].type == "team" and found[70].properties["nickname"] == "Otters"
+    assert found[71].properties["city"] == "Elmford"
+
+
+def test_sums_over_positions_of_month_arrays(spark):
+    rows = spark.createDataFrame([("feb", [4, 0, 9, 1]), ("feb", [10]), ("feb", [None, 2]), ("mar", [])],
+                                 "month string, hits array<bigint>")
+    sums = sum_array_positions(rows, ["month"], "hits", {"day_1": 1, "day_2": 2, "day_4": 4})
+    assert {r["month"]: (r.day_1, r.day_2, r.day_4) for r in sums.collect()} == {"feb": (14, 2, 1), "mar": (0, 0, 0)}

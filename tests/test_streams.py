@@ -19,6 +19,18 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small):
     assert n_first == good.count()
 
 
+def test_resumed_windows_count_what_arrived_since(spark, sf_small, tmp_path):
+    log = read_table(spark, sf_small, "traffic_log").orderBy("record_offset")
+    middle = log.approxQuantile("record_offset", [0.5], 0)[0]
+    folder = str(tmp_path / "traffic_log.parquet")
+    log.where(F.col("record_offset") <= middle).repartition(2).write.parquet(folder)
+    before = traffic.host_hits_5min(spark, str(tmp_path), run="resumed").agg(F.sum("num_hits")).first()[0]
+    log.where(F.col("record_offset") > middle).coalesce(1).write.mode("append").parquet(folder)
+    after = traffic.host_hits_5min(spark, str(tmp_path), run="resumed").agg(F.sum("num_hits")).first()[0]
+    good = parse_records(log).where(F.col("_bad").isNull()).count()
+    assert before < after and after > 0.9 * good      # the last windows are still open
+
+
 def test_json_records_round_trip(spark, sf_small):
     out = traffic.traffic_to_json_topic(spark, sf_small)
     parsed = {r.record_offset: r for r in traffic.parsed_log(spark, sf_small).collect()}
