@@ -12,7 +12,7 @@ def test_narrow_range_after_a_full_run(spark, sf_small):
     years = actors.actors_backfill(spark, sf_small, start=2000, end=2005).agg(F.min("current_year"), F.max("current_year"))
     assert tuple(years.first()) == (2000, 2005)
     players.players_backfill(spark, sf_small)
-    assert players.players_backfill(spark, sf_small, end=2001).agg(F.max("current_season")).first()[0] == 2001
+    assert players.players_backfill(spark, sf_small, end=2015).agg(F.max("current_season")).first()[0] == 2015
     web.user_growth_accounting(spark, sf_small)
     last = web.user_growth_accounting(spark, sf_small, end="2023-02-01").agg(F.max("date")).first()[0]
     assert str(last) == "2023-02-01"
