@@ -9,7 +9,9 @@ fragment without a difference remains, so linked sets share the digest of a
 whole fragment.  Shingles that are common in a sample are left out of the
 digests: without them two sets differ in no more shingles than before, so no
 candidate is lost whatever the sample, and passages that many documents share
-make no candidates.
+make no candidates.  There are a quarter more fragments than that takes, so a
+linked set has a known number of fragments in common with others; sets that
+merely share a passage with others have fewer and are left out.
 
 *Overlaps.*  The shingles that two sets don't share are counted fragment by
 fragment and summed per pair.
@@ -28,9 +30,11 @@ texts is lost, as far as groups of linked documents go.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,7 @@ from strata.llm.text import MIX_A, MIX_B, mix, shingles, word_hashes
 CLASS_RATIO = 1.6
 PARTS = 4
 SHORT_BITS = 40
+BLOCK_ROWS = 256
 
 
 def _set_id(found: np.ndarray) -> int:
@@ -51,9 +56,12 @@ def size_class(size: int) -> int:
     return math.floor(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
 
 
-def fragment_keys(found: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+def fragment_keys(found: np.ndarray, percent: int, common: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Keys of which sets linked at ``percent`` share at least one, unless they are equal.
 
+    The keys come in one or more lists, each with the number of its keys that a
+    set shares with any set it is linked to through that list.
+
     Fragments depend on the class of the larger set's size, so a set has keys
     for its own class and, if a larger partner may be there, for the next.  An
     empty fragment can't be a key.  A set with too few others also gets its
@@ -73,17 +81,18 @@ def fragment_keys(found: np.ndarray, percent: int, common: np.ndarray) -> np.nda
         differences = 2 * largest * (100 - percent) // (100 + percent)
         if not differences:
             continue
-        count = differences + 2 + differences // 16
+        count = differences + 2 + differences // 4
         cuts = (np.arange(count + 1, dtype=np.float64) * (2.0**64 / count))[1:-1].astype(np.uint64)
         bounds = np.concatenate(([0], np.searchsorted(found, cuts), [len(found)]))
         filled = np.flatnonzero(np.diff(bounds))
         label = mix(np.uint64(level << 32) + filled.astype(np.uint64))
-        keys.append(mix(sums[bounds[filled + 1]] - sums[bounds[filled]] + label))
+        own_keys = [mix(sums[bounds[filled + 1]] - sums[bounds[filled]] + label)]
         if len(filled) <= differences:
-            keys.append(mix(found[:first] ^ mix(np.array([2 * level], np.uint64))))
+            own_keys.append(mix(found[:first] ^ mix(np.array([2 * level], np.uint64))))
             if len(found) < first:
-                keys.append(mix(every[:first] ^ mix(np.array([2 * level + 1], np.uint64))))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+                own_keys.append(mix(every[:first] ^ mix(np.array([2 * level + 1], np.uint64))))
+        keys.append((max(1, len(filled) - differences), np.concatenate(own_keys)))
+    return keys
 
 
 def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int = 4) -> np.ndarray:
@@ -92,31 +101,63 @@ def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int
     share = int(min(1.0, sample / max(1, docs.count())) * grain)
     picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(grain)) < share)
 
-    @F.pandas_udf("array<long>")
-    def listed(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(word_hashes(t or ""), words).view(np.int64) for t in texts])
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                found = shingles(word_hashes(text.as_py() or ""), words)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
 
-    counted = (picked.select(F.explode(listed("text")).alias("shingle")).groupBy("shingle").count()
+    counted = (picked.select("text").mapInArrow(listed, "shingle long").groupBy("shingle").count()
                .where(F.col("count") >= least).select("shingle").toArrow())
     return np.sort(counted["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (null without words) and candidate ``keys`` of each document."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
+def set_ids(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` (null without words) of each document."""
 
-    @F.pandas_udf("n_shingles long, set_id long, keys array<long>")
+    @F.pandas_udf("n_shingles long, set_id long")
     def sign(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(word_hashes(text or ""), words) for text in texts]
-        return pd.DataFrame({
-            "n_shingles": [len(s) for s in sets],
-            "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64"),
-            "keys": [fragment_keys(s, percent, common.value).view(np.int64) if len(s) else None for s in sets],
-        })
+        sizes, ids = [], []
+        for text in texts:
+            found = shingles(word_hashes(text or ""), words)
+            sizes.append(len(found))
+            ids.append(_set_id(found) if len(found) else None)
+        return pd.DataFrame({"n_shingles": sizes, "set_id": pd.array(ids, "Int64")})
 
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 
 
+def candidate_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The lists of ``keys`` of each document with words, and how many of them are ``needed``.
+
+    Results leave a task in small blocks, so its memory does not depend on the
+    batch size.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                rows, lists = [], [np.zeros(0, np.uint64)]
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
+                    found = shingles(word_hashes(text.as_py() or ""), words)
+                    if len(found):
+                        set_id = _set_id(found)
+                        for level, (needed, keys) in enumerate(fragment_keys(found, percent, common.value)):
+                            rows.append((doc_id, set_id, level, needed))
+                            lists.append(keys)
+                columns = list(zip(*rows)) or [()] * 4
+                ends = np.cumsum([len(keys) for keys in lists]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists).view(np.int64)))],
+                    ["doc_id", "set_id", "level", "needed", "keys"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        listed, "doc_id long, set_id long, level int, needed int, keys array<long>")
+
+
 def shingle_parts(docs: DataFrame, words: int) -> DataFrame:
     """``set_id``, ``size`` and ``parts``: the shingles in ``PARTS`` fragments of the global order."""
 
@@ -132,24 +173,38 @@ def shingle_parts(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(cut("text").alias("s")).select("s.*")
 
 
-def candidate_leaders(signed: DataFrame, plain: DataFrame) -> DataFrame:
+def well_shared(members: DataFrame, rounds: int = 2) -> DataFrame:
+    """``members`` without keys of a single set and without sets that share fewer keys than a linked one.
+
+    Leaving out a set can leave a key with a single set, hence the rounds.
+    """
+    for _ in range(rounds):
+        shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        members = members.join(shared, "key")
+        strong = (members.groupBy("set_id", "level").agg(F.count("*").alias("n"), F.max("needed").alias("least"))
+                  .where("n >= least").select("set_id", "level"))
+        members = kept(members.join(if_small(kept(strong)), ["set_id", "level"]))
+    return members.select("set_id", "key")
+
+
+def candidate_leaders(keys: DataFrame, plain: DataFrame) -> DataFrame:
     """Pairs (``leader``, ``member``) of sets such that sets with a common key have a common leader.
 
     The leader of a key is the set that shares most keys with others: in a
-    group of edited copies that is the least edited one.  ``plain`` has the
-    rows of ``signed`` without their keys, which are cheaper to work out twice
-    than to store.  Most keys occur once; they are sorted out by a part of
+    group of edited copies that is the least edited one.  ``plain`` has the set
+    of each document.  ``keys`` are worked out twice, as that is cheaper than to
+    store them.  Most keys occur once; they are sorted out by a part of
     their bits, as that is all that has to be shuffled for it.
     """
     sets = plain.where("set_id IS NOT NULL")
     firsts = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = kept(sets.select("doc_id", "set_id").join(firsts, "set_id").where("doc_id > first")
                   .select("doc_id", "set_id"))
-    keyed = (signed.where("set_id IS NOT NULL").join(if_small(copies), ["doc_id", "set_id"], "left_anti")
-             .select("set_id", F.explode("keys").alias("key")))
+    keyed = (keys.join(if_small(copies), ["doc_id", "set_id"], "left_anti")
+             .select("set_id", "level", "needed", F.explode("keys").alias("key")))
     short = F.shiftrightunsigned("key", 64 - SHORT_BITS).alias("short")
     shared = kept(keyed.select(short).groupBy("short").count().where("count > 1").select("short"))
-    members = kept(keyed.select("set_id", "key", short).join(if_small(shared), "short").select("set_id", "key").distinct())
+    members = well_shared(kept(keyed.withColumn("short", short).join(if_small(shared), "short").drop("short").distinct()))
     weight = members.groupBy("set_id").agg(F.count("*").alias("weight"))
     leaders = (members.join(weight, "set_id").groupBy("key")
                .agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("leader")))
@@ -161,10 +216,10 @@ def _xor(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
-def links(docs: DataFrame, signed: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, keys: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all sets of a similarity of ``percent`` or more."""
     far, near = 100 + percent, 100 - percent   # linked: far * differences <= near * (size + size)
-    pairs = kept(candidate_leaders(signed, plain))
+    pairs = kept(candidate_leaders(keys, plain))
     pairs = pairs.join(pairs.groupBy("leader").agg((F.count("*") > 1).alias("several")), "leader")
     active = pairs.select(F.explode(F.array("leader", "member")).alias("set_id")).distinct()
     chosen = kept(plain.join(active, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
@@ -234,9 +289,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     row for each row of ``docs``.
     """
     docs = docs.select("doc_id", "text")
-    signed = signatures(docs, words, percent)
-    plain = kept(signed.select("doc_id", "n_shingles", "set_id"))
-    roots = components(links(docs, signed, plain, words, percent))
+    plain = kept(set_ids(docs, words))
+    roots = components(links(docs, candidate_keys(docs, words, percent), plain, words, percent))
     named = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
