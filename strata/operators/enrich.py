@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 def enrich_left(events: DataFrame, dim: DataFrame, key: str, dim_cols: list[str]) -> DataFrame:
     """Left join that keeps every event row, NULL attributes where nothing matches.
 
-    Rows with a NULL key cannot match, so they bypass the join and are
-    unioned back: they would otherwise all hash to one shuffle partition.
-    Hot non-NULL keys are left to adaptive skew-join splitting; the
-    dimension is broadcast by Spark only when its measured size allows.
+    Rows with a NULL key cannot match, but would all hash to one shuffle
+    partition.  A second join column, 0 for all others, spreads them, so the
+    events are scanned once.  Hot non-NULL keys are left to adaptive skew-join
+    splitting; the dimension is broadcast by Spark only when its measured size
+    allows.
     """
-    attrs = dim.select(key, *dim_cols)
-    keyed = events.where(F.col(key).isNotNull()).join(attrs, key, "left")
-    unkeyed = events.where(F.col(key).isNull()).select(
-        *events.columns, *[F.lit(None).cast(attrs.schema[c].dataType).alias(c)
-                           for c in dim_cols])
-    return keyed.select(*events.columns, *dim_cols).unionByName(unkeyed)
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*events.columns), F.lit(1024))).otherwise(F.lit(0))
+    attrs = dim.select(key, *dim_cols, F.lit(0).cast("bigint").alias("_spread"))
+    joined = events.withColumn("_spread", spread.cast("bigint")).join(attrs, [key, "_spread"], "left")
+    return joined.select(*events.columns, *dim_cols)
 
 
 def user_device_activity(events: DataFrame, user: str = "user_id",

@@ -43,22 +43,21 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str],
 
 
 def jdbc_batch_writer(url: str, table: str, properties: dict):
-    """``foreachBatch`` function appending each micro-batch to a JDBC table.
+    """``foreachBatch`` function appending each micro-batch to an existing JDBC table.
 
-    Rows carry their ``batch_id``; a batch already present in the table (a
-    replay after a restart) is skipped, so replays do not duplicate rows.
-    Connection properties are passed to the driver only, never logged.
+    Rows carry their ``batch_id``.  When a batch is replayed after a restart,
+    only the rows that the table lacks are written, so a batch that failed
+    halfway is completed and none is repeated.  Connection properties are
+    passed to the driver only, never logged.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        try:
-            seen = (spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table} "
-                                         f"WHERE batch_id = {int(batch_id)}) AS seen",
-                                    properties=properties).first()[0])
-        except Exception:
-            seen = 0
-        if seen:
-            return
-        df.withColumn("batch_id", F.lit(batch_id)).write.jdbc(url, table, mode="append",
-                                                              properties=properties)
+        stored = df.sparkSession.read.jdbc(
+            url, f"(SELECT * FROM {table} WHERE batch_id = {int(batch_id)}) AS stored", properties=properties)
+        unwritten(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), stored) \
+            .write.jdbc(url, table, mode="append", properties=properties)
     return write
+
+
+def unwritten(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that ``stored`` lacks; repeated rows count as often as they occur."""
+    return batch.exceptAll(stored.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema.fields]))

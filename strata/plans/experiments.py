@@ -13,6 +13,8 @@ EXPERIMENT = "signup_button"
 CELLS = ["control", "treatment"]
 WEIGHTS = [0.5, 0.5]
 GOAL_PATH = "/signup"
+REVENUE_PER_CONVERSION = 20.0
+COST_PER_HIT = 0.01
 
 
 def bucket_value(unit: str, experiment: str) -> Column:
@@ -127,16 +129,16 @@ def experiment_readout(spark: SparkSession, data_dir: str, experiment: str = EXP
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str, goal: str = GOAL_PATH,
-               revenue_per_conversion: float | None = None,
-               cost_per_hit: float | None = None) -> DataFrame:
+               revenue_per_conversion: float = REVENUE_PER_CONVERSION,
+               cost_per_hit: float = COST_PER_HIT) -> DataFrame:
     """Monthly business KPIs per host and overall (``host`` NULL with level 'overall').
 
     Engagement: active users, hits, hits per active user and sign-up hits.
     Growth: users new that month and the change in active users against the
-    previous month at the same level.  Events without a time are left out.
-    Unit economics (revenue, cost and profit, in total and per active user)
-    appear when the caller gives a revenue per sign-up and a cost per hit.
-    Events are reduced to one row per (user, month, host) before anything
+    previous month at the same level (NULL if that month had none).  Unit
+    economics: revenue, cost and profit, in total and per active user, from a
+    revenue per sign-up and a cost per hit; the defaults are placeholders for a
+    business's own rates.  Events without a time are left out.  Events are reduced to one row per (user, month, host) before anything
     else.
     """
     ev = read_table(spark, data_dir, "web_events").where(
@@ -153,17 +155,14 @@ def kpi_rollup(spark: SparkSession, data_dir: str, goal: str = GOAL_PATH,
         F.count_distinct(F.when(F.col("_new"), F.col("user_id"))).alias("new_users"),
         F.sum("hits").alias("hits"), F.sum("signups").alias("signups"))
     rolled = rolled.withColumn("level", F.when(F.col("_gid") == 1, "overall").otherwise("host"))
-    prev = F.lag("active_users").over(Window.partitionBy("level", "host").orderBy("month"))
-    out = rolled.select(
+    by_month = Window.partitionBy("level", "host").orderBy("month")
+    prev = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("active_users").over(by_month))
+    revenue = F.col("signups") * F.lit(revenue_per_conversion)
+    cost = F.col("hits") * F.lit(cost_per_hit)
+    return rolled.select(
         "month", "level", "host", "active_users", "new_users", "hits", "signups",
         F.try_divide(F.col("hits"), F.col("active_users")).alias("hits_per_active_user"),
         F.try_divide(F.col("signups"), F.col("hits")).alias("signup_rate"),
-        F.try_divide(F.col("active_users") - prev, prev).alias("active_user_growth"))
-    if revenue_per_conversion is not None and cost_per_hit is not None:
-        revenue = F.col("signups") * F.lit(revenue_per_conversion)
-        cost = F.col("hits") * F.lit(cost_per_hit)
-        out = out.select("*", revenue.alias("revenue"), cost.alias("cost"),
-                         (revenue - cost).alias("profit"),
-                         F.try_divide(revenue - cost, F.col("active_users"))
-                         .alias("profit_per_active_user"))
-    return out
+        F.try_divide(F.col("active_users") - prev, prev).alias("active_user_growth"),
+        revenue.alias("revenue"), cost.alias("cost"), (revenue - cost).alias("profit"),
+        F.try_divide(revenue - cost, F.col("active_users")).alias("profit_per_active_user"))

@@ -16,7 +16,11 @@ rolled AS (
 SELECT month, level, host, active_users, new_users, hits, signups,
        CAST(hits AS DOUBLE) / active_users AS hits_per_active_user,
        CAST(signups AS DOUBLE) / hits AS signup_rate,
-       CAST(active_users - lag(active_users) OVER w AS DOUBLE) / lag(active_users) OVER w
-         AS active_user_growth
+       CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH
+            THEN CAST(active_users - lag(active_users) OVER w AS DOUBLE) / lag(active_users) OVER w
+       END AS active_user_growth,
+       CAST(signups AS DOUBLE) * 20 AS revenue, CAST(hits AS DOUBLE) * 0.01 AS cost,
+       CAST(signups AS DOUBLE) * 20 - CAST(hits AS DOUBLE) * 0.01 AS profit,
+       (CAST(signups AS DOUBLE) * 20 - CAST(hits AS DOUBLE) * 0.01) / active_users AS profit_per_active_user
 FROM rolled
 WINDOW w AS (PARTITION BY level, host ORDER BY month)

@@ -207,21 +207,30 @@ def monthly_site_hits_first_days(spark: SparkSession, data_dir: str, partition=N
 
 def _upsert_month(store: TableStore, table: str, keys: list[str], arrays: dict[str, str],
                   day: dt.date, seed_builder, updates: DataFrame) -> DataFrame:
-    """Upsert day ``day`` into the month partition of a positional-array table."""
+    """Upsert day ``day`` into the month partition of a positional-array table.
+
+    All arrays of a partition are as long as its last loaded day, and every run
+    fills the days before its own, so a shorter array shows that days were
+    skipped: the month is then counted anew up to the day before.  The result
+    ends at ``day`` and has the keys with a hit by then, whatever later days
+    the partition already holds.
+    """
     first = month_start(day)
     cols = keys + list(arrays)
+    lead = next(iter(arrays))
     target = store.read_partition(table, "month_start", first, cols)
-    if target is None and day.day > 1:
-        store.write(seed_builder(day - dt.timedelta(days=1)).select(*cols), table,
-                    partition_by="month_start")
-        target = store.read_partition(table, "month_start", first, cols)
+    row = target.select(F.size(lead)).first() if target is not None else None
+    if (row[0] if row else 0) < day.day - 1:
+        target = seed_builder(day - dt.timedelta(days=1)).select(*cols)
     merged = upsert_positions(target, updates, keys, day.day, arrays).select(*cols)
     # The month partition is read and replaced by the same job: materialise the
     # merge in the reliable checkpoint folder first, so the overwrite never
     # reads files it is deleting.
     shared_dir(store.spark)
     merged = merged.checkpoint(eager=True)
-    return store.write_and_read(merged, table, "month_start", first, cols)
+    month = store.write_and_read(merged, table, "month_start", first, cols)
+    upto = month.select(*keys, *[F.slice(a, 1, day.day).alias(a) for a in arrays])
+    return upto.where(F.exists(lead, lambda hits: hits > 0))
 
 
 ARRAY_METRIC_KEYS = [USER, "month_start", "metric_name"]
@@ -535,7 +544,8 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day=None,
     """The daily fact job for day D.
 
     Ingests D, then advances every day-keyed table from its D-1 partition and
-    the ingested events of D only; each table's D partition is replaced, so a
+    all events of D only, as each table's own job does (rows without a url are
+    hits, too); each table's D partition is replaced, so a
     rerun or a resumed failed day leaves no duplicates.  The steps do not
     depend on one another (except the bitmap on the date lists), so they are
     submitted from ``concurrency`` threads and Spark runs their jobs side by
@@ -543,7 +553,8 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day=None,
     """
     ev = web_events(spark, data_dir)
     day = _resolve_day(ev, day)
-    today = ingest_web_events(spark, data_dir, day).drop("event_date")
+    ingest_web_events(spark, data_dir, day)
+    today = ev.where(on_day(TS, day))
 
     def bits_step():
         cumulated = users_cumulated(spark, data_dir, day, today)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.operators.tables import upsert
+from strata.operators.tables import unwritten, upsert
 from strata.plans import actors, league, players, web
 from strata.sources.store import TableStore
 
@@ -35,3 +35,21 @@ def test_upsert_of_a_missing_key_keeps_other_columns(spark):
 def test_every_player_has_a_streak(spark, odd_dir):
     streaks = league.player_longest_scoring_streak(spark, odd_dir)
     assert streaks.count() == league.player_games(spark, odd_dir).select("player_id").distinct().count()
+
+
+def test_month_arrays_after_skipped_and_repeated_days(spark, sf_small):
+    events = web.web_events(spark, sf_small).where("user_id IS NOT NULL")
+    month = events.where("event_time >= '2023-03-01' AND event_time < '2023-04-01'")
+    for day in (5, 31, 10):
+        due = month.where(F.dayofmonth("event_time") <= day)
+        users = web.array_metrics_upsert(spark, sf_small, f"2023-03-{day:02}")
+        total = F.aggregate("metric_array", F.lit(0.0), lambda a, b: a + b)
+        found = users.agg(F.count("*"), F.sum(total), F.min(F.size("metric_array")), F.max(F.size("metric_array"))).first()
+        assert tuple(found) == (due.select("user_id").distinct().count(), due.count(), day, day)
+
+
+def test_replayed_batch_is_completed_not_repeated(spark):
+    batch = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
+    stored = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert sorted(tuple(r) for r in unwritten(batch, stored).collect()) == [("a", 1), ("b", 2)]
+    assert unwritten(batch, batch).count() == 0
