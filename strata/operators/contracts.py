@@ -6,20 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import shared_dir
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast every declared column with ``try_cast`` and flag rows that do not fit.
 
     A value that is present but cannot take its declared type makes the row
-    bad (``_type_errors`` lists the columns); such rows are set apart rather
-    than passed on with NULLs in place of the value.
+    bad; such rows are set apart rather than passed on with NULLs in place of
+    the value.  ``_type_errors`` lists these values as ``column=value``.  A
+    column that ``df`` lacks is NULL.
     """
     casts, errors = [], []
     for field in schema.fields:
-        src = F.col(field.name)
-        cast = src.try_cast(field.dataType) if src is not None else None
+        src = F.col(field.name) if field.name in df.columns else F.lit(None)
+        cast = src.try_cast(field.dataType)
         casts.append(cast.alias(field.name))
-        errors.append(F.when(src.isNotNull() & cast.isNull(), F.lit(field.name)))
+        errors.append(F.when(src.isNotNull() & cast.isNull(),
+                             F.concat(F.lit(f"{field.name}="), src.cast("string"))))
     return df.select(*casts, F.array_compact(F.array(*errors)).alias("_type_errors"))
 
 
@@ -29,8 +33,9 @@ def rule_flags(df: DataFrame, not_null: list[str], unique: list[str],
     """Attach a boolean per rule; returns the frame and (rule, column, flag) triples.
 
     The unique rule counts each key with a ``groupBy`` (combined map-side) and
-    joins the count back, so a hot key is never gathered by a window in one
-    task.  ``enums`` maps a column to its allowed values.  NULL values break
+    joins the repeated ones back.  They are stored first: adaptive execution
+    splits a hot key only where no aggregate stands between shuffle and join.
+    ``enums`` maps a column to its allowed values.  NULL values break
     only the not-null rule.
     """
     rules: list[tuple[str, str, Column]] = []
@@ -42,9 +47,10 @@ def rule_flags(df: DataFrame, not_null: list[str], unique: list[str],
         for k in unique:
             keyed = keyed & F.col(k).isNotNull()
         counts = (df.where(keyed).groupBy(*unique)
-                  .agg(F.count(F.lit(1)).alias("_key_rows")))
-        out = df.join(counts, unique, "left")
-        rules.append(("unique", "+".join(unique), F.coalesce(F.col("_key_rows") > 1, F.lit(False))))
+                  .agg(F.count(F.lit(1)).alias("_key_rows")).where("_key_rows > 1"))
+        shared_dir(df.sparkSession)
+        out = df.join(counts.checkpoint(), unique, "left")
+        rules.append(("unique", "+".join(unique), F.col("_key_rows").isNotNull()))
     for c, (lo, hi) in ranges.items():
         bad = F.lit(False)
         if lo is not None:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 
+SHARES = 64  # a power of two
+
 
 def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target: str,
                       min_hits: int = 100, identity: list[str] | None = None,
@@ -17,8 +19,9 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
     Instead of a temporal self-join, one aggregate per (user, day) finds the
     day's last hit and last target hit; a hit counts if it is before the
     former and converts if it is before the latter.  The aggregate is
-    combined map-side and joined back on (user, day), so a hot user-day is
-    split by adaptive skew handling rather than gathered in one window task.
+    combined map-side and joined back on (user, day, share), where a hash of
+    the hit picks one of ``SHARES``: a hot user-day is spread over that many
+    tasks, and other days are listed only for the shares that they have.
     Keeps steps with a positive rate and more than ``min_hits`` hits.  With
     ``include_terminal`` each user's last hit of the day also counts in the
     denominator (it can never convert).
@@ -26,11 +29,15 @@ def funnel_conversion(events: DataFrame, user: str, ts: str, step: str, target:
     identity = identity or [step, user, ts]
     hits = (events.where(F.col(user).isNotNull())
             .select(*identity).distinct()
-            .withColumn("_day", utc_date(ts)))
+            .withColumn("_day", utc_date(ts))
+            .withColumn("_share", F.xxhash64(step, ts).bitwiseAND(SHARES - 1)))
     per_day = (hits.groupBy(user, "_day")
                .agg(F.max(ts).alias("_last"),
-                    F.max(F.when(F.col(step) == target, F.col(ts))).alias("_last_target")))
-    joined = hits.join(per_day, [user, "_day"])
+                    F.max(F.when(F.col(step) == target, F.col(ts))).alias("_last_target"),
+                    F.collect_set("_share").alias("_shares"), F.count("*").alias("_hits"))
+               .where(F.lit(include_terminal) | (F.col("_hits") > 1))   # a lone hit has nothing after it
+               .withColumn("_share", F.explode("_shares")).drop("_shares", "_hits"))
+    joined = hits.join(per_day, [user, "_day", "_share"])
     counted = (joined.groupBy(step)
                .agg((F.count(F.lit(1)) if include_terminal
                      else F.count_if(F.col(ts) < F.col("_last"))).alias("num_hits"),

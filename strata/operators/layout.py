@@ -29,15 +29,28 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     writer.saveAsTable(table)
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with equal values of ``column`` in one task, or in several if they are many.
+
+    Written partitioned by ``column``, each value then gets few files of a good
+    size instead of one from every task.  Adaptive execution splits large
+    values and joins small ones by their measured size.
+    """
+    return df.hint("rebalance", column)
+
+
 def write_sorted(df: DataFrame, path: str, partition_by: str | None,
                  sort_by: list[str], mode: str = "errorifexists") -> None:
     """Write (partitioned by ``partition_by`` if given) with rows clustered by
     ``sort_by`` inside each task, so runs of equal values compress well.
 
-    There is no global sort and no shuffle: each task sorts its own rows.
+    There is no global sort: each task sorts its own rows.  Rows are shuffled
+    only to gather those of one partition.
     An existing table at ``path`` is only replaced when ``mode`` says so.
     """
     lead = [partition_by] if partition_by else []
+    if partition_by:
+        df = gathered(df, partition_by)
     ordered = df.sortWithinPartitions(*lead, *sort_by) if lead or sort_by else df
     writer = ordered.write.mode(mode)
     if partition_by:
@@ -46,11 +59,9 @@ def write_sorted(df: DataFrame, path: str, partition_by: str | None,
 
 
 def file_stats(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Files and bytes of a stored table, from the scan's file metadata column."""
-    files = (spark.read.parquet(path)
-             .select(F.col("_metadata.file_path").alias("f"),
-                     F.col("_metadata.file_size").alias("s"))
-             .distinct())
+    """Files and bytes of a stored Parquet table, listed without opening the files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path).select(F.col("length").alias("s")))
     return files.agg(F.lit(table).alias("table_name"),
                      F.count(F.lit(1)).alias("num_files"),
                      F.sum("s").cast("bigint").alias("total_bytes"))

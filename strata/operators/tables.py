@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.layout import gathered
+
 
 def write_partitioned(df: DataFrame, path: str, column: str, by: Column,
                       mode: str = "errorifexists") -> None:
     """Write partitioned by a derived column (e.g. the year of a date, or a date as
     text).  With ``mode="overwrite"`` only the partitions present in ``df`` are
     replaced; by default an existing table is left alone and the write fails."""
-    (df.withColumn(column, by).write.mode(mode)
+    (gathered(df.withColumn(column, by), column).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 

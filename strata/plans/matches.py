@@ -80,7 +80,9 @@ def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     names = bucketed_match_tables(spark, data_dir)
     # Awards join on (match_id, player); both sides are bucketed on match_id
     # alone.  Letting the planner accept partitioning on a subset of the join
-    # keys keeps the co-bucketed layout and avoids re-shuffling both sides.
+    # keys keeps the co-bucketed layout and avoids re-shuffling both sides.  A
+    # session of its own keeps the setting from other queries.
+    spark = spark.newSession()
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     details = spark.table(names["match_details"]).hint("merge")
     matches = spark.table(names["matches"]).select("match_id", "mapid", "playlist_id")

@@ -28,11 +28,12 @@ from strata.operators.enrich import (device_user_rollup as _device_user_rollup,
 from strata.operators.funnel import funnel_conversion
 from strata.operators.growth import (GROWTH_COLUMNS, growth_accounting,
                                      growth_accounting_step, retention_curve as _retention)
+from strata.operators.layout import gathered
 from strata.operators.reports import classify_by_rules, grouping_sets_report, rolling_metrics
 from strata.sources.schemas import DEVICES, WEB_EVENTS
 from strata.session import shared_dir
 from strata.sources.store import TableStore
-from strata.sources.tables import read_table
+from strata.sources.tables import read_as_stored, read_table
 
 TS = "event_time"
 USER = "user_id"
@@ -432,8 +433,8 @@ def web_events_typed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows whose values do not fit the declared types are written to a
     quarantine table instead of flowing on.
     """
-    ev = conform(web_events(spark, data_dir), WEB_EVENTS)
-    dv = conform(devices(spark, data_dir), DEVICES)
+    ev = conform(read_as_stored(spark, data_dir, "web_events"), WEB_EVENTS)
+    dv = conform(read_as_stored(spark, data_dir, "devices"), DEVICES)
     store = _store(spark, data_dir)
     store.write(ev.where(F.size("_type_errors") > 0), "web_events_type_rejects")
     good_ev = ev.where((F.size("_type_errors") == 0) & F.col(USER).isNotNull()
@@ -474,12 +475,12 @@ def ingest_web_events(spark: SparkSession, data_dir: str, day=None) -> DataFrame
     partitioned by UTC event date (a rerun of a date replaces only that date).
 
     A row is bad when ``event_time`` is NULL, ``url`` is NULL or empty, or a
-    value cannot take its declared type.  Repeats are kept.
+    value cannot take its declared type.  Repeats are kept.  Rows without a
+    valid time belong to no day; runs without ``day`` set them apart.
     """
-    raw = web_events(spark, data_dir)
+    typed = conform(read_as_stored(spark, data_dir, "web_events"), WEB_EVENTS)
     if day is not None:
-        raw = raw.where(on_day(TS, to_date(day)))
-    typed = conform(raw, WEB_EVENTS)
+        typed = typed.where(on_day(TS, to_date(day)))
     reason = (F.when(F.size("_type_errors") > 0,
                      F.concat(F.lit("type:"), F.array_join("_type_errors", ",")))
               .when(F.col(TS).isNull(), "event_time missing")
@@ -494,7 +495,7 @@ def ingest_web_events(spark: SparkSession, data_dir: str, day=None) -> DataFrame
                 partition_by="event_date")
     good = marked.where(F.col("_reason").isNull()).drop("_reason") \
         .withColumn("event_date", utc_date(TS))
-    store.write(good.select(*INGEST_COLUMNS), "web_events_clean", partition_by="event_date")
+    store.write(gathered(good.select(*INGEST_COLUMNS), "event_date"), "web_events_clean", partition_by="event_date")
     clean = store.read("web_events_clean")
     if day is not None:
         clean = clean.where(F.col("event_date") == F.lit(to_date(day)))

@@ -20,3 +20,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table with the types its files have, to be checked against the declared ones."""
+    return spark.read.parquet(table_path(base_dir, name))

@@ -155,20 +155,23 @@ def ipv4_to_long(ip: Column) -> Column:
     return F.when(valid, value)
 
 
+BLOCK = 1 << 16  # addresses of a /16 block
+
+
 def geo_enrich(events: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
     """Add ``geodata``: JSON with country, state and city of the range holding the IP.
 
     ``ranges`` has (start_ip, end_ip, country, state, city), inclusive
-    numeric bounds.  Each range is listed under every /8 block it covers,
+    numeric bounds.  Each range is listed under every /16 block it covers,
     so the lookup is an equi-join on the block plus a ``between`` test
     rather than a range join.  No match gives ``{}``; a missing field ``""``.
     """
     blocks = ranges.select(
-        F.explode(F.sequence(F.floor(F.col("start_ip") / 16777216).cast("bigint"),
-                             F.floor(F.col("end_ip") / 16777216).cast("bigint"))).alias("_blk"),
+        F.explode(F.sequence(F.floor(F.col("start_ip") / BLOCK).cast("bigint"),
+                             F.floor(F.col("end_ip") / BLOCK).cast("bigint"))).alias("_blk"),
         "start_ip", "end_ip", "country", "state", "city")
     keyed = events.withColumn("_ipn", ipv4_to_long(F.col(ip))) \
-        .withColumn("_blk", F.floor(F.col("_ipn") / 16777216).cast("bigint"))
+        .withColumn("_blk", F.floor(F.col("_ipn") / BLOCK).cast("bigint"))
     cond = ((keyed["_blk"] == blocks["_blk"])
             & keyed["_ipn"].between(blocks["start_ip"], blocks["end_ip"]))
     joined = keyed.join(blocks, cond, "left")

@@ -141,7 +141,7 @@ def test_conform_rejects_values_that_do_not_fit(spark):
     df = spark.createDataFrame([("12", "x"), ("1.5e3", "y"), ("abc", None)], "a string, b string")
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
     errors = [r._type_errors for r in conform(df, schema).collect()]
-    assert errors == [[], ["a"], ["a"]]
+    assert errors == [[], ["a=1.5e3"], ["a=abc"]]
 
 
 def _log(spark, values):

@@ -53,3 +53,25 @@ def test_replayed_batch_is_completed_not_repeated(spark):
     stored = spark.createDataFrame([("a", 1)], "k string, v int")
     assert sorted(tuple(r) for r in unwritten(batch, stored).collect()) == [("a", 1), ("b", 2)]
     assert unwritten(batch, batch).count() == 0
+
+
+def test_rows_of_the_wrong_type_are_set_apart(spark, tmp_path):
+    rows = [("/a", None, "7", "1", "h", "2023-01-02 03:04:05"), ("/b", None, "seven", "1", "h", "2023-01-02 03:04:06"),
+            ("", None, "8", "1", "h", "2023-01-03 00:00:00")]   # made up for the test
+    columns = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{tmp_path}/web_events.parquet")
+    loaded = web.ingest_web_events(spark, str(tmp_path)).collect()
+    assert [(r.url, r.user_id, str(r.event_date)) for r in loaded] == [("/a", 7, "2023-01-02")]
+    apart = TableStore.for_source(spark, str(tmp_path)).read("web_events_quarantine").collect()
+    assert {(r.url, r.reason) for r in apart} == {("/b", "type:user_id=seven"), ("", "url missing")}
+
+
+def test_graph_queries_write_their_part_of_the_tables(spark, sf_small, tmp_path):
+    for name in ("teams", "games"):
+        league.read_table(spark, sf_small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    store = TableStore.for_source(spark, str(tmp_path))
+    teams = league.team_vertices(spark, str(tmp_path)).count()
+    games = league.game_vertices(spark, str(tmp_path)).count()
+    league.team_vertices(spark, str(tmp_path))
+    found = {r["type"]: r["count"] for r in store.read("vertices").groupBy("type").count().collect()}
+    assert found == {"team": teams, "game": games}
