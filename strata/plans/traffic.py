@@ -4,7 +4,9 @@ Each job streams the log with ``availableNow`` into its sink, then appends an
 end-of-input control record and resumes from the checkpoint, so windows and
 sessions still open at the end are closed and emitted; the result is read
 back from the sink.  On a live broker the same queries run with a
-processing-time trigger and no control record.
+processing-time trigger and no control record.  The parsing, window and session
+jobs take another stream of the log's columns as ``log``, such as a Kafka topic
+read by ``read_broker_stream``.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ END_OF_INPUT = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
 class StreamRun:
     """Folders of one run of a streaming job: checkpoint, sinks and control input."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, run: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str, run: str | None = None,
+                 log: DataFrame | None = None):
         self.spark = spark
+        self.log = log
         store = TableStore.for_source(spark, data_dir)
         self.root = store.path(f"streams/{job}/{run or uuid.uuid4().hex}")
         self.checkpoint = f"{self.root}/checkpoint"
@@ -45,7 +49,8 @@ class StreamRun:
         return f"{self.root}/{name}"
 
     def raw_stream(self) -> DataFrame:
-        return read_log_stream(self.spark, self.source).unionByName(
+        log = self.log if self.log is not None else read_log_stream(self.spark, self.source)
+        return log.unionByName(
             read_log_stream(self.spark, self.control))
 
     def drain(self, start) -> None:
@@ -65,10 +70,10 @@ def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.parquet(path).select(*columns)
 
 
-def parse_traffic_stream(spark: SparkSession, data_dir: str, run: str | None = None
-                         ) -> DataFrame:
+def parse_traffic_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                         log: DataFrame | None = None) -> DataFrame:
     """Parse the broker stream into typed events; bad records go to a quarantine sink."""
-    job = StreamRun(spark, data_dir, "parse_traffic_stream", run)
+    job = StreamRun(spark, data_dir, "parse_traffic_stream", run, log)
     good_sink, bad_sink = job.sink("parsed"), job.sink("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,8 +89,8 @@ def parse_traffic_stream(spark: SparkSession, data_dir: str, run: str | None = N
     return _read_batches(spark, good_sink, PARSED_COLUMNS)
 
 
-def _windowed(spark, data_dir, job_name, keys, run) -> DataFrame:
-    job = StreamRun(spark, data_dir, job_name, run)
+def _windowed(spark, data_dir, job_name, keys, run, log) -> DataFrame:
+    job = StreamRun(spark, data_dir, job_name, run, log)
     sink = job.sink()
 
     def query():
@@ -97,23 +102,25 @@ def _windowed(spark, data_dir, job_name, keys, run) -> DataFrame:
     return _read_batches(spark, sink, ["window_start", *keys, "num_hits"])
 
 
-def host_hits_5min(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def host_hits_5min(spark: SparkSession, data_dir: str, run: str | None = None,
+                   log: DataFrame | None = None) -> DataFrame:
     """Hits per 5-minute event-time window and host, 15 seconds of disorder tolerated."""
-    return _windowed(spark, data_dir, "host_hits_5min", ["host"], run)
+    return _windowed(spark, data_dir, "host_hits_5min", ["host"], run, log)
 
 
-def host_referrer_hits_5min(spark: SparkSession, data_dir: str, run: str | None = None
-                            ) -> DataFrame:
+def host_referrer_hits_5min(spark: SparkSession, data_dir: str, run: str | None = None,
+                            log: DataFrame | None = None) -> DataFrame:
     """Hits per 5-minute window, host and referrer."""
-    return _windowed(spark, data_dir, "host_referrer_hits_5min", ["host", "referrer"], run)
+    return _windowed(spark, data_dir, "host_referrer_hits_5min", ["host", "referrer"], run, log)
 
 
 SESSION_COLUMNS = ["ip", "host", "session_start", "session_end", "num_events"]
 
 
-def ip_host_sessions(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def ip_host_sessions(spark: SparkSession, data_dir: str, run: str | None = None,
+                     log: DataFrame | None = None) -> DataFrame:
     """Sessions per (ip, host) with a 5-minute inactivity gap, emitted once closed."""
-    job = StreamRun(spark, data_dir, "ip_host_sessions", run)
+    job = StreamRun(spark, data_dir, "ip_host_sessions", run, log)
     sink = job.sink()
 
     def query():

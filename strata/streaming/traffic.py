@@ -38,10 +38,6 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
                     ) -> DataFrame:
     """The broker log as a stream of the Parquet files in ``folder`` (optionally only
     those matching ``file_glob``), with the declared schema (no inference).
-
-    On a cluster with the Kafka connector, ``spark.readStream.format("kafka")``
-    gives the same columns (offset, partition, timestamp, value) to feed
-    :func:`parse_records`.
     """
     reader = spark.readStream.schema(TRAFFIC_LOG)
     if file_glob:
@@ -49,6 +45,17 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
+def read_broker_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A Kafka topic as a stream with the columns of the log.
+
+    ``options`` name the servers, the topic and the security settings; they are
+    passed on, never logged.  The session needs Spark's Kafka connector.
+    """
+    records = spark.readStream.format("kafka").options(**options).load()
+    return records.select(F.col("offset").alias("record_offset"), F.col("partition").alias("topic_partition"),
+                          F.col("timestamp").alias("ingest_time"), F.col("value").cast("string").alias("value"))
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Parse each record's JSON value; adds ``event_timestamp`` and ``_bad`` (a reason)."""
     rec = F.from_json(F.col("value"), RECORD_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import traffic
 from strata.sources.tables import read_table
-from strata.streaming.traffic import parse_records
+from strata.streaming.traffic import parse_records, read_log_stream
 
 
 def test_restart_neither_loses_nor_repeats(spark, sf_small):
@@ -52,3 +52,10 @@ def test_bad_records_are_quarantined_with_their_offset(spark, odd_dir):
     raw = read_table(spark, odd_dir, "traffic_log")
     bad = parse_records(raw).where(F.col("_bad").isNotNull()).count()
     assert parsed.count() + bad == raw.count()
+
+
+def test_windows_over_another_stream_of_the_log(spark, sf_small, tmp_path):
+    read_table(spark, sf_small, "traffic_log").limit(100).write.parquet(str(tmp_path / "topic"))
+    hits = traffic.host_hits_5min(spark, sf_small, log=read_log_stream(spark, str(tmp_path / "topic")))
+    copied = spark.read.parquet(str(tmp_path / "topic"))
+    assert hits.agg(F.sum("num_hits")).first()[0] == parse_records(copied).where("_bad IS NULL AND host IS NOT NULL").count()
