@@ -33,7 +33,10 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|"
     r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|widget)(?:$|[\s_-])", re.I)
+# Names that tell what an element has, lacks or is filed under, not what it is.
+FEATURE_NAMES = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S*|(?<!\S)(?:category|tag)-\S*", re.I)
 ARTICLE_TAGS = {"article", "main"}
+PAGE_TAGS = {"html", "body", "main"}
 
 # Weights of the classifier: positive speaks for content.
 BASE, IN_ARTICLE, IN_ASIDE, LINKED, SENTENCE, LONG = -0.5, 4.0, -12.0, -3.0, 0.7, 1.5
@@ -47,11 +50,22 @@ class Block:
     score: float
 
 
+def named_aside(tag: str, attributes: str) -> bool:
+    """Whether an element's class, id or role says that it is not the article."""
+    names = " ".join("".join(x) for x in NAMES.findall(attributes))
+    return bool(names) and tag not in PAGE_TAGS and bool(ASIDE_NAMES.search(FEATURE_NAMES.sub(" ", names)))
+
+
 def page_blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order, scored by the classifier."""
+    """The non-empty blocks of a page in order, scored by the classifier.
+
+    The name of an element that holds an article says nothing about its text.
+    """
     blocks: list[Block] = []
-    # Open elements: tag, number, inside an article, inside an aside.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: tag, number, inside an article, inside an aside, number of the innermost aside by name.
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
+    names: list[int] = []           # the last of these for each block
+    around: set[int] = {0}          # elements that hold an article; so do all elements around them
     parts: list[str] = []
     linked = links = number = 0
 
@@ -59,10 +73,11 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, article, aside = next(x for x in reversed(stack) if x[0] not in INLINE)
+            _, parent, article, aside, name = next(x for x in reversed(stack) if x[0] not in INLINE)
             score = (BASE + IN_ARTICLE * article + IN_ASIDE * aside + LINKED * min(1.0, linked / len(text))
                      + SENTENCE * (text[-1] in ".!?\"'") + LONG * min(1.0, len(text) / 200))
             blocks.append(Block(text, parent, score))
+            names.append(0 if aside else name)
         parts.clear()
         linked = 0
 
@@ -88,12 +103,20 @@ def page_blocks(page: str) -> list[Block]:
                 while stack[-1][0] in INLINE or tag == stack[-1][0] in ("p", "li", "td", "tr", "option"):
                     links -= stack.pop()[0] == "a"
             number += 1
-            names = " ".join("".join(x) for x in NAMES.findall(found["attributes"]))
-            stack.append((tag, number, stack[-1][2] or tag in ARTICLE_TAGS,
-                          stack[-1][3] or tag in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))))
+            _, _, article, aside, name = stack[-1]
+            aside = aside or tag in ASIDE_TAGS
+            named = named_aside(tag, found["attributes"])
+            if tag in ARTICLE_TAGS and not aside and not named:
+                for x in reversed(stack):
+                    if x[1] in around:
+                        break
+                    around.add(x[1])
+            stack.append((tag, number, article or tag in ARTICLE_TAGS, aside, number if named else name))
             links += tag == "a"
     parts.append(page[at:])
     close()
+    for block, name in zip(blocks, names):
+        block.score += IN_ASIDE * (name not in around)
     return blocks
 
 

@@ -108,6 +108,20 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text.main_text(PAGE) == "Head & line First bold part. Next line. Short"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><p>{}</p></body>',
+    '<html class="widget"><body class="comments-open social"><p>{}</p></body></html>',
+    '<div class="has-sidebar content"><p>{}</p><div class="sidebar">Other things.</div></div>',
+    '<div class="page sidebar-right"><article><p>{}</p></article><div class="sidebar">Other things.</div></div>',
+    '<div id="widget"><div><main class="banner"><p>{}</p></main></div></div>',
+    '<article class="post category-social"><p>{}</p></article>'
+    '<div id="comments"><b>Two comments.</b><article class="comment">I like it.</article></div>',
+])
+def test_names_around_an_article_do_not_drop_it(page):
+    text = "The river rose in the night, and the bridge was closed."
+    assert main_text.main_text(page.format(text)) == text
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<div"), (4, "<nav>only</nav>")], "text int, html string")
     assert [r.text for r in main_text.extract(pages).collect()] == ["", "", "", ""]
