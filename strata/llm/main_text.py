@@ -28,7 +28,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements and names that mark what is not the article.
-ASIDE_TAGS = set("nav footer aside header form head menu dialog fieldset figcaption".split())
+ASIDE_TAGS = set("nav footer aside header form head menu dialog fieldset".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|"
     r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|"

@@ -122,6 +122,12 @@ def test_names_around_an_article_do_not_drop_it(page):
     assert main_text.main_text(page.format(text)) == text
 
 
+def test_captions_of_figures_are_text():
+    page = ('<article><p>The river rose.</p><figure><img src="a.png"><figcaption>The old bridge</figcaption></figure>'
+            '<p>It was closed.</p></article><footer>Imprint</footer>')
+    assert main_text.main_text(page) == "The river rose. The old bridge It was closed."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<div"), (4, "<nav>only</nav>")], "text int, html string")
     assert [r.text for r in main_text.extract(pages).collect()] == ["", "", "", ""]
