@@ -29,6 +29,7 @@ CARD = f"[0-9][0-9{JOINT}]*[0-9]"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Most words before another lie whole within so many characters; else the whole text before it is searched.
 CONTEXT_CHARS = 48
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -80,8 +81,9 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 def context_words(text: Column) -> Column:
     """Words with a digit; ``before`` is the word before each, in lower case and with all digits as 0."""
-    lead = lambda w: F.substring(text, F.greatest(F.lit(1), w["start"] + 1 - CONTEXT_CHARS),
+    near = lambda w: F.substring(text, F.greatest(F.lit(1), w["start"] + 1 - CONTEXT_CHARS),
                                  F.least(w["start"], F.lit(CONTEXT_CHARS)))
+    lead = lambda w: F.when(near(w).rlike(r"\s\S++\s*+$"), near(w)).otherwise(F.substring(text, F.lit(1), w["start"]))
     last = lambda part: F.lower(F.regexp_extract(part, r"(?<!\S)(\S++)\s*+$", 1))
     return F.transform(matches(text, WORD), lambda w: F.struct(
         w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"),

@@ -97,10 +97,11 @@ def test_personal_data_by_pattern(spark):
 
 def test_personal_data_by_context(spark):
     texts = [f"some words client-phone: +1 (202) 555-{k:04d} end" for k in range(60)]
-    texts += ["other words client-phone: 5550199x end", "the year 1999 passed"]
+    texts += ["other words client-phone: 5550199x end", "the year 1999 passed",
+              "other words client-phone:" + " " * 70 + "5550199x end"]
     found = {r.doc_id: r.spans for r in personal_data.summary(
         personal_data.find(spark.createDataFrame(list(enumerate(texts)), SCHEMA))).collect()}
-    assert found[60] == "phone:26:34" and found[61] == ""
+    assert found[60] == "phone:26:34" and found[61] == "" and found[62] == "phone:95:103"
 
 
 def test_masking_keeps_the_rest(spark):
