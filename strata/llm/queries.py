@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (bpe, digests, language, main_text, near_duplicates, outliers, packing,
-                        personal_data, quality, token_totals)
+                        personal_data, quality, secrets, token_totals)
 from strata.llm.text import held_out
 from strata.session import shared_dir
 from strata.sources.tables import read_table
@@ -82,3 +82,8 @@ def corpus_token_totals(spark: SparkSession, data_dir: str, vocabularies: list[s
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the matches by pattern, and all spans."""
     return personal_data.summary(personal_data.find(read_table(spark, data_dir, "documents")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the matches by pattern, and all spans."""
+    return secrets.summary(secrets.find(read_table(spark, data_dir, "documents")))
