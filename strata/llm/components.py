@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.session import shared_dir
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 200_000
 
 
 def kept(df: DataFrame) -> DataFrame:

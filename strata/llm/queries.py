@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (bpe, digests, language, main_text, near_duplicates, outliers, packing,
+from strata.llm import (bpe, language, main_text, near_duplicates, outliers, packing,
                         personal_data, quality, secrets, token_totals)
 from strata.llm.text import held_out
 from strata.session import shared_dir
@@ -31,12 +31,6 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
                     (F.col("quality_score") >= threshold).cast("int").alias("predicted")))
 
 
-def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, compared with each other and the next document."""
-    docs = read_table(spark, data_dir, "documents")
-    return digests.compare_with_edits(digests.with_next_text(docs))
-
-
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -76,7 +76,7 @@ class TokenTotals:
                                            F.sum(sign * F.col("characters")).alias("characters"))
         blank = self.spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in GROUP],
                                            *[F.lit(0).cast("long").alias(c) for c in SUMS])
-        (sums.unionByName(blank).withColumn("batch", F.lit(batch)).coalesce(1)
+        (sums.unionByName(blank).withColumn("batch", F.lit(batch)).repartition(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path))
 
     def totals(self) -> DataFrame:

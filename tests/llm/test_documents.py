@@ -2,6 +2,7 @@
 
 import collections
 import importlib
+import math
 import os
 import random
 import re
@@ -131,23 +132,34 @@ def test_quality_rules_reject_outliers_only(spark):
     assert not any(kept for k, kept in found.items() if k >= 1000) and len(found) == 322
 
 
-def test_digests_follow_descending_ids(spark):
-    rng = random.Random(10)
-    texts = {k: " ".join(rng.choices(["alpha", "beta", "gamma", "delta", "the", "of"], k=rng.randint(0, 90))) for k in range(50)}
-    docs = spark.createDataFrame(list(texts.items()), SCHEMA).repartition(4)
-    rows = digests.with_next_text(docs, rows_per_range=7).collect()
-    assert {r.doc_id: r.next_text for r in rows} == {k: texts[(k - 1) % 50] for k in texts}
+def expected_digest(text):
+    """Quartile codes of hashed byte triplets, counted one by one."""
+    data, counts = text.encode(), [0] * digests.BUCKETS
+    for a, b, c in zip(data, data[1:], data[2:]):
+        counts[((a << 16 | b << 8 | c) * (int(digests.MIX_A) >> 32 | 1)) % 2**32 >> 24] += 1
+    ranked = sorted(counts)
+    codes = [sum(n > ranked[digests.BUCKETS * k // 4 - 1] for k in (1, 2, 3)) for n in counts]
+    packed = [codes[k] << 6 | codes[k + 1] << 4 | codes[k + 2] << 2 | codes[k + 3] for k in range(0, len(codes), 4)]
+    return bytes([round(math.log2(len(data) + 1) * 8), *packed]).hex()
 
 
-def test_equal_texts_have_equal_digests(spark):
-    docs = spark.createDataFrame([(1, "same text here"), (2, "same text here"), (3, None), (3, "")], SCHEMA)
-    rows = digests.compare_with_edits(digests.with_next_text(docs)).collect()
-    prints = collections.defaultdict(set)
-    for row in rows:
-        prints[row.n_chars].add(row.fingerprint)
-        assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
-    assert len(rows) == 4 and all(len(x) == 1 for x in prints.values())
-    assert digests.with_next_text(docs.limit(0)).count() == 0
+def test_digests_count_triplets(spark):
+    rng = random.Random(10)
+    texts = [None, "", "ab", "same text here", "same text here"]
+    texts += [" ".join(rng.choices(["alpha", "beta", "gämma", "delta", "the", "of"], k=n)) for n in (5, 90, 3000)]
+    docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(texts)], SCHEMA + ", fingerprint string")
+    rows = digests.with_fingerprint(docs).collect()
+    assert {r.doc_id: r.fingerprint for r in rows} == {k: expected_digest(text or "") for k, text in enumerate(texts)}
+    assert digests.with_fingerprint(docs.limit(0)).count() == 0
+
+
+def test_likeness_falls_with_edits():
+    rng = random.Random(11)
+    words = ["alpha", "beta", "gamma", "delta", "the", "of", "omega", "sigma"]
+    text = rng.choices(words, k=400)
+    found = digests.digests([" ".join(text), " ".join(text[:380] + rng.choices(words, k=20)), "0123456789 " * 200])
+    same, edited, other = digests.likeness(found[[0, 0, 0]], found)
+    assert same == 1 and same >= edited > other >= 0
 
 
 def test_token_totals_follow_changes(spark, tmp_path):
