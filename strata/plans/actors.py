@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.tiers import QUALITY_DEFAULT, QUALITY_TIERS
@@ -108,6 +108,28 @@ def actors_history_scd_incremental(spark: SparkSession, data_dir: str,
                                 "current_year", year, SCD_COLUMNS)
 
 
+def film_cast_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cast of each film stood in the year before it, by the actors' type-2 history.
+
+    Credits and the starts of history runs are ordered together per actor, so each
+    credit takes the last run before it; runs are never joined with all films.
+    """
+    before = lambda start: F.col(start).cast("int").alias("at")
+    credited = (credits(spark, data_dir).groupBy("filmid", "year", KEY).agg(F.max("rating").alias("rating"))
+                .select(KEY, (F.col("year") - 1).alias("at"), F.lit(1).alias("turn"), "filmid", "year", "rating"))
+    runs = actors_history_scd_backfill(spark, data_dir).select(
+        KEY, before("start_year"), F.lit(0).alias("turn"), F.struct("end_year", "quality_class", "is_active").alias("run"))
+    in_order = Window.partitionBy(KEY).orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    met = (credited.unionByName(runs, allowMissingColumns=True)
+           .withColumn("run", F.last("run", ignorenulls=True).over(in_order)).where("turn = 1")
+           .withColumn("run", F.when(F.col("run.end_year") >= F.col("at"), F.col("run"))))
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    return met.groupBy("filmid", "year").agg(
+        F.max("rating").alias("rating"), F.count("*").alias("cast_size"),
+        *[count(F.col("run.quality_class") == tier, f"num_{tier}") for tier in ("star", "good", "average", "bad")],
+        count(F.col("run").isNull(), "num_new"), count(~F.col("run.is_active"), "num_inactive"))
+
+
 def actor_films_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the credits table that break its declared key (actorid, filmid)."""
     raw = read_table(spark, data_dir, "actor_films")

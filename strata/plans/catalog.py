@@ -1,13 +1,11 @@
 """Every job and report that needs only a data folder, by name.
 
-Used by the command line (``python -m strata``) and by the tests.  Jobs that
-need an extra input, such as the IP location ranges of the geo enrichment,
-are called directly.
+Used by the command line (``python -m strata``) and by the tests.
 """
 
 from __future__ import annotations
 
-from strata.plans import actors, experiments, layout, league, matches, players, traffic, web
+from strata.plans import actors, experiments, layout, league, matches, players, traffic, value, web
 
 QUERIES = {
     # daily web facts
@@ -15,7 +13,9 @@ QUERIES = {
     "user_devices_cumulated": web.user_devices_cumulated,
     "hosts_cumulated": web.hosts_cumulated,
     "user_datelist_bits": web.user_datelist_bits,
+    "user_device_datelist_bits": web.user_device_datelist_bits,
     "user_activity_flags": web.user_activity_flags,
+    "web_events_health": web.web_events_health,
     "monthly_user_site_hits": web.monthly_user_site_hits,
     "monthly_site_hits_first_days": web.monthly_site_hits_first_days,
     "array_metrics_upsert": web.array_metrics_upsert,
@@ -46,6 +46,7 @@ QUERIES = {
     "actors_history_scd_backfill": actors.actors_history_scd_backfill,
     "actors_history_scd_incremental": actors.actors_history_scd_incremental,
     "actor_films_key_check": actors.actor_films_key_check,
+    "film_cast_standing": actors.film_cast_standing,
     # players
     "player_scoring_class": players.player_scoring_class,
     "players_backfill": players.players_backfill,
@@ -81,6 +82,7 @@ QUERIES = {
     "most_played_playlist": matches.most_played_playlist,
     "most_played_map": matches.most_played_map,
     "top_map_for_killing_spree": matches.top_map_for_killing_spree,
+    "match_dashboard": matches.match_dashboard,
     # layout
     "sorted_layout_write": layout.sorted_layout_write,
     "table_file_stats": layout.table_file_stats,
@@ -90,6 +92,8 @@ QUERIES = {
     "experiment_conversion": experiments.experiment_conversion,
     "experiment_readout": experiments.experiment_readout,
     "kpi_rollup": experiments.kpi_rollup,
+    "acquisition_channel_value": value.acquisition_channel_value,
+    "experiment_daily_kpis": value.experiment_daily_kpis,
     # clickstream
     "parse_traffic_stream": traffic.parse_traffic_stream,
     "host_hits_5min": traffic.host_hits_5min,
@@ -97,6 +101,8 @@ QUERIES = {
     "ip_host_sessions": traffic.ip_host_sessions,
     "session_stats_by_host": traffic.session_stats_by_host,
     "ip_host_sessions_batch": traffic.ip_host_sessions_batch,
+    "traffic_landing_daily": traffic.traffic_landing_daily,
+    "traffic_geo_enrich": traffic.traffic_geo_enrich,
     "process_traffic_stream": traffic.process_traffic_stream,
     "traffic_to_json_topic": traffic.traffic_to_json_topic,
     "stream_batch_equivalence": traffic.stream_batch_equivalence,

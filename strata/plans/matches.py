@@ -147,3 +147,46 @@ def top_map_for_killing_spree(spark: SparkSession, data_dir: str,
     per_map = per_match.join(matches, "match_id").groupBy("mapid") \
         .agg(F.sum("_n").cast("bigint").alias("num_medals"))
     return _top1(per_map, "num_medals", "mapid")
+
+
+DASHBOARD_GROUP = ["completion_day", "mapid", "playlist_id", "game_mode"]
+DASHBOARD_MEASURES = ["num_matches", "num_players", "total_kills", "total_deaths", "total_medals"]
+
+
+def match_dashboard(spark: SparkSession, data_dir: str, maps: DataFrame | None = None) -> DataFrame:
+    """Daily figures of matches, players and medals, per day and per day, map, playlist and mode.
+
+    Stats and medals are summed per match before they meet the matches, so a
+    match counts once whatever it has of either.  Distinct players don't add up
+    over groups and are counted for each level.  The result is also written as
+    the table ``match_dashboard``, with map names if ``maps`` (mapid, name) is given.
+    """
+    day = utc_date("completion_date").alias("completion_day")
+    played = read_table(spark, data_dir, "matches").select("match_id", day, *DASHBOARD_GROUP[1:])
+    details = read_table(spark, data_dir, "match_details").distinct()
+    total = lambda column, name: F.coalesce(F.sum(column), F.lit(0)).alias(name)
+    stats = details.groupBy("match_id").agg(total("player_total_kills", "total_kills"),
+                                            total("player_total_deaths", "total_deaths"))
+    medals = read_table(spark, data_dir, "medal_awards").distinct().groupBy("match_id").agg(total("count", "total_medals"))
+    per_match = (played.join(stats, "match_id", "left").join(medals, "match_id", "left")
+                 .select(*DASHBOARD_GROUP, F.lit(1).alias("num_matches"), *DASHBOARD_MEASURES[2:]))
+    players = (details.where("player_gamertag IS NOT NULL").select("match_id", "player_gamertag").distinct()
+               .join(played, "match_id").select(*DASHBOARD_GROUP, "player_gamertag").distinct())
+
+    def level(name: str, group: list[str]) -> DataFrame:
+        """Sums and distinct players as rows of the same form, added up per group."""
+        keys = [F.col(c) if c in group else F.lit(None).cast("string").alias(c) for c in DASHBOARD_GROUP]
+        sums = per_match.groupBy(*group).agg(*[F.sum(m).alias(m) for m in DASHBOARD_MEASURES if m != "num_players"])
+        seen = players.select(*group, "player_gamertag").distinct().groupBy(*group).agg(F.count("*").alias("num_players"))
+        rows = sums.unionByName(seen, allowMissingColumns=True).select(*keys, *DASHBOARD_MEASURES)
+        return rows.groupBy(*DASHBOARD_GROUP).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in DASHBOARD_MEASURES]) \
+            .select(F.lit(name).alias("level"), *DASHBOARD_GROUP, *DASHBOARD_MEASURES)
+
+    report = level("executive", DASHBOARD_GROUP[:1]).unionByName(level("exploratory", DASHBOARD_GROUP))
+    columns = report.columns
+    if maps is not None:
+        names = maps.groupBy("mapid").agg(F.min("name").alias("map_name"))
+        report = report.join(names, "mapid", "left").select(*columns, "map_name")
+    store = TableStore.for_source(spark, data_dir)
+    store.write(report, "match_dashboard")
+    return store.read("match_dashboard").select(*columns)

@@ -1,110 +1,94 @@
 """Clickstream jobs over the ``traffic_log`` broker log, run as bounded replays.
 
-Each job streams the log with ``availableNow`` into its sink, then appends an
-end-of-input control record and resumes from the checkpoint, so windows and
-sessions still open at the end are closed and emitted; the result is read
-back from the sink.  On a live broker the same queries run with a
-processing-time trigger and no control record.  The parsing, window and session
-jobs take another stream of the log's columns as ``log``, such as a Kafka topic
-read by ``read_broker_stream``.
+Each job streams what the log holds into its tables and stops; the result is read
+back from there.  Passing ``run`` names the run, which then resumes from its
+checkpoint.  Every job takes another stream of the log's columns as ``log``, such
+as a Kafka topic read by ``read_broker_stream``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.schemas import TRAFFIC_LOG
 from strata.sources.store import TableStore
 from strata.sources.tables import read_table, table_path
-from strata.streaming.traffic import (PARSED_COLUMNS, batch_partition_writer,
-                                      end_of_input_marker, geo_enrich, parse_records,
-                                      parsed_events, read_log_stream, run_stream, session_stats,
-                                      sessions, sessions_bucketed, to_json_records,
-                                      window_counts, with_event_time, without_control)
-
-END_OF_INPUT = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
+from strata.streaming.sinks import LandingTable, SessionTable, WindowTable
+from strata.streaming.traffic import (DISORDER, PARSED_COLUMNS, batch_partition_writer, disjoint_ranges, geo_enrich,
+                                      merged_sessions, parse_records, parsed_events, read_log_stream,
+                                      rejected_records, run_stream, session_stats, sessions_bucketed,
+                                      to_json_records, window_counts)
 
 
 class StreamRun:
-    """Folders of one run of a streaming job: checkpoint, sinks and control input."""
+    """Folders and input of one run of a streaming job."""
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str, run: str | None = None,
                  log: DataFrame | None = None):
-        self.spark = spark
-        self.log = log
         store = TableStore.for_source(spark, data_dir)
+        self.spark = spark
         self.root = store.path(f"streams/{job}/{run or uuid.uuid4().hex}")
         self.checkpoint = f"{self.root}/checkpoint"
-        self.control = f"{self.root}/control"
-        # One file or a folder of files; only as a pattern may a stream's path be a file.
-        self.source = table_path(data_dir, "traffic_log") + "*"
         self.resumable = run is not None
-        spark.createDataFrame([], TRAFFIC_LOG).write.mode("append").parquet(self.control)
+        # One file or a folder of files; only as a pattern may a stream's path be a file.
+        self.log = log if log is not None else read_log_stream(spark, table_path(data_dir, "traffic_log") + "*")
 
     def sink(self, name: str = "sink") -> str:
         return f"{self.root}/{name}"
 
-    def raw_stream(self) -> DataFrame:
-        log = self.log if self.log is not None else read_log_stream(self.spark, self.source)
-        return log.unionByName(
-            read_log_stream(self.spark, self.control))
-
-    def drain(self, start) -> None:
-        """Run to the end of the available input, then close everything still open.
-
-        A named run goes on later from its checkpoint, so its open windows stay
-        open: closing them would make all records of the next run late.
-        """
-        start().awaitTermination()
-        if self.resumable:
-            return
-        end_of_input_marker(self.spark, self.control, END_OF_INPUT)
-        start().awaitTermination()
-
-
-def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    def each_batch(self, write: Callable[[DataFrame, int], None]) -> None:
+        """Pass what the log holds to ``write``, a micro-batch at a time."""
+        run_stream(self.log, self.checkpoint, foreach_batch=write).awaitTermination()
 
 
 def parse_traffic_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                          log: DataFrame | None = None) -> DataFrame:
     """Parse the broker stream into typed events; bad records go to a quarantine sink."""
     job = StreamRun(spark, data_dir, "parse_traffic_stream", run, log)
-    good_sink, bad_sink = job.sink("parsed"), job.sink("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch).where(F.col("record_offset") >= 0).persist()
-        batch_partition_writer(good_sink)(
-            parsed.where(F.col("_bad").isNull()).select(*PARSED_COLUMNS), batch_id)
-        batch_partition_writer(bad_sink)(
-            parsed.where(F.col("_bad").isNotNull()).select(
-                "record_offset", "value", F.col("_bad").alias("reason")), batch_id)
-        parsed.unpersist()
+        batch_partition_writer(job.sink("parsed"))(parsed_events(batch), batch_id)
+        batch_partition_writer(job.sink("quarantine"))(rejected_records(batch), batch_id)
 
-    job.drain(lambda: run_stream(job.raw_stream(), job.checkpoint, foreach_batch=write))
-    return _read_batches(spark, good_sink, PARSED_COLUMNS)
+    job.each_batch(write)
+    return spark.read.parquet(job.sink("parsed")).select(*PARSED_COLUMNS)
 
 
-def _windowed(spark, data_dir, job_name, keys, run, log) -> DataFrame:
-    job = StreamRun(spark, data_dir, job_name, run, log)
-    sink = job.sink()
+def traffic_landing_daily(spark: SparkSession, data_dir: str, run: str | None = None,
+                          log: DataFrame | None = None) -> DataFrame:
+    """Land the stream in a table by UTC event date, each delivered event once.
+
+    A value delivered again, however late, changes nothing but the offset, which
+    is the smallest it came with.  Bad records go to a quarantine sink.
+    """
+    job = StreamRun(spark, data_dir, "traffic_landing_daily", run, log)
+    landed = LandingTable(spark, job.sink("landed"))
 
-    def query():
-        events = with_event_time(parsed_events(job.raw_stream()))
-        counts = window_counts(without_control(events), keys)
-        return run_stream(counts, job.checkpoint, foreach_batch=batch_partition_writer(sink))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_partition_writer(job.sink("quarantine"))(rejected_records(batch), batch_id)
+        landed.land(parse_records(batch).where("_bad IS NULL"), batch_id)
+
+    job.each_batch(write)
+    return landed.events()
 
-    job.drain(query)
-    return _read_batches(spark, sink, ["window_start", *keys, "num_hits"])
+
+def _windowed(spark, data_dir, job_name, keys, run, log) -> DataFrame:
+    job = StreamRun(spark, data_dir, job_name, run, log)
+    table = WindowTable(spark, job.sink(), keys)
+    job.each_batch(lambda batch, batch_id: table.add(parsed_events(batch), batch_id))
+    # A named run goes on later, so what is still open stays open.
+    if not job.resumable:
+        table.close_all()
+    return table.counts()
 
 
 def host_hits_5min(spark: SparkSession, data_dir: str, run: str | None = None,
                    log: DataFrame | None = None) -> DataFrame:
-    """Hits per 5-minute event-time window and host, 15 seconds of disorder tolerated."""
+    """Hits per 5-minute event-time window and host; a window closes 15 seconds after its
+    end and is corrected by rows that come later."""
     return _windowed(spark, data_dir, "host_hits_5min", ["host"], run, log)
 
 
@@ -114,22 +98,17 @@ def host_referrer_hits_5min(spark: SparkSession, data_dir: str, run: str | None
     return _windowed(spark, data_dir, "host_referrer_hits_5min", ["host", "referrer"], run, log)
 
 
-SESSION_COLUMNS = ["ip", "host", "session_start", "session_end", "num_events"]
-
-
 def ip_host_sessions(spark: SparkSession, data_dir: str, run: str | None = None,
                      log: DataFrame | None = None) -> DataFrame:
-    """Sessions per (ip, host) with a 5-minute inactivity gap, emitted once closed."""
+    """Sessions per (ip, host) with a 5-minute inactivity gap, merged from the batches' summaries."""
     job = StreamRun(spark, data_dir, "ip_host_sessions", run, log)
-    sink = job.sink()
-
-    def query():
-        events = with_event_time(parsed_events(job.raw_stream()))
-        return run_stream(sessions(without_control(events), ["ip", "host"]), job.checkpoint,
-                          foreach_batch=batch_partition_writer(sink))
-
-    job.drain(query)
-    return _read_batches(spark, sink, SESSION_COLUMNS)
+    table = SessionTable(spark, job.sink(), ["ip", "host"])
+    job.each_batch(lambda batch, batch_id: table.add(parsed_events(batch), batch_id))
+    found = merged_sessions(table.buckets(), ["ip", "host"])
+    if job.resumable:   # the last sessions may still go on
+        latest = table.buckets().agg(F.max("last")).first()[0]
+        found = found.where(F.col("session_end") <= F.lit(latest) - F.expr(f"INTERVAL {DISORDER}"))
+    return found
 
 
 def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,66 +127,54 @@ def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_events(read_table(spark, data_dir, "traffic_log"))
 
 
-def traffic_geo_enrich(spark: SparkSession, data_dir: str, ranges: DataFrame) -> DataFrame:
+def known_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location ranges without overlaps, kept as a table that streams can join."""
+    store = TableStore.for_source(spark, data_dir)
+    store.write(disjoint_ranges(read_table(spark, data_dir, "ip_ranges")), "ip_places")
+    return store.read("ip_places")
+
+
+def traffic_geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events with country, state and city of their IP as JSON ``geodata``."""
-    return geo_enrich(parsed_log(spark, data_dir), ranges)
+    return geo_enrich(parsed_log(spark, data_dir), known_places(spark, data_dir))
 
 
 PROCESSED_COLUMNS = ["record_offset", "ip", "event_timestamp", "referrer", "host", "url",
                      "geodata"]
 
 
-def process_traffic_stream(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None,
-                           run: str | None = None, processing_time: str | None = None
+def process_traffic_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                           log: DataFrame | None = None, processing_time: str | None = None
                            ) -> DataFrame:
     """The enrichment job: parse, add location, append to ``processed_events``.
 
     The file sink commits each batch exactly once, so stopping and resuming
     from the checkpoint neither loses nor repeats records.  Live, pass
-    ``processing_time="10 seconds"``.  Without ``ranges`` every location is
-    unknown (``{}``).  Connection options are passed through, never logged.
+    ``processing_time="10 seconds"``; the job then runs until it is stopped.
     """
-    job = StreamRun(spark, data_dir, "process_traffic_stream", run)
+    job = StreamRun(spark, data_dir, "process_traffic_stream", run, log)
     sink = job.sink("processed_events")
-
-    def query():
-        events = without_control(parsed_events(job.raw_stream()))
-        if ranges is not None:
-            enriched = geo_enrich(events, ranges)
-        else:
-            enriched = events.withColumn("geodata", F.lit("{}"))
-        return run_stream(enriched.select(*PROCESSED_COLUMNS), job.checkpoint, sink=sink,
-                          processing_time=processing_time)
-
-    job.drain(query)
+    enriched = geo_enrich(parsed_events(job.log), known_places(spark, data_dir)).select(*PROCESSED_COLUMNS)
+    run_stream(enriched, job.checkpoint, sink=sink, processing_time=processing_time).awaitTermination()
     return spark.read.parquet(sink).select(*PROCESSED_COLUMNS)
 
 
 def traffic_to_json_topic(spark: SparkSession, data_dir: str, kafka: dict | None = None,
-                          run: str | None = None) -> DataFrame:
+                          run: str | None = None, log: DataFrame | None = None) -> DataFrame:
     """Republish parsed events as JSON values keyed by offset.
 
     With ``kafka`` options (bootstrap servers, topic, security settings) the
     records go to a Kafka topic; otherwise to a folder of the run.
     """
-    job = StreamRun(spark, data_dir, "traffic_to_json_topic", run)
-    sink = job.sink("topic")
-
-    def query():
-        records = to_json_records(without_control(parsed_events(job.raw_stream())))
-        if kafka:
-            out = records.select(F.col("record_offset").cast("string").alias("key"), "value")
-            writer = (out.writeStream.format("kafka").options(**kafka)
-                      .option("checkpointLocation", job.checkpoint)
-                      .trigger(availableNow=True))
-            return writer.start()
-        return run_stream(records, job.checkpoint, sink=sink)
-
-    job.drain(query)
+    job = StreamRun(spark, data_dir, "traffic_to_json_topic", run, log)
+    records = to_json_records(parsed_events(job.log))
     if kafka:
-        return parse_records(read_table(spark, data_dir, "traffic_log")).limit(0) \
-            .select("record_offset", F.col("value"))
-    return spark.read.parquet(sink).select("record_offset", "value")
+        out = records.select(F.col("record_offset").cast("string").alias("key"), "value")
+        (out.writeStream.format("kafka").options(**kafka).option("checkpointLocation", job.checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
+        return spark.createDataFrame([], "record_offset bigint, value string")
+    run_stream(records, job.checkpoint, sink=job.sink("topic")).awaitTermination()
+    return spark.read.parquet(job.sink("topic")).select("record_offset", "value")
 
 
 def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import (before_day_end, last_event_date, month_start, on_day,
@@ -149,6 +149,14 @@ def user_datelist_bits(spark: SparkSession, data_dir: str, day=None,
                                                   "user_datelist_int", "date", day, cols)
 
 
+def user_device_datelist_bits(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """The last 32 days of activity per user and browser type as a bitmap, newest day in bit 31."""
+    day = _resolve_day(web_events(spark, data_dir), day)
+    cols = [USER, "browser_type", "datelist_int", "date"]
+    bits = user_devices_cumulated(spark, data_dir, day).withColumn("datelist_int", datelist_to_bits("dates_active", "date"))
+    return _store(spark, data_dir).write_and_read(bits.select(*cols), "user_device_datelist_int", "date", day, cols)
+
+
 def user_activity_flags(spark: SparkSession, data_dir: str, day=None,
                         bits: DataFrame | None = None) -> DataFrame:
     """Monthly, weekly and previous-week activity flags and counts per user."""
@@ -502,6 +510,32 @@ def ingest_web_events(spark: SparkSession, data_dir: str, day=None) -> DataFrame
     return clean.select(*INGEST_COLUMNS)
 
 
+def web_events_health(spark: SparkSession, data_dir: str, baseline_days: int = 7) -> DataFrame:
+    """Daily volume of the raw web events beside what is usual, and repeats and gaps in them.
+
+    ``usual_rows`` is the mean of the ``baseline_days`` calendar days before.
+    Repeats are counted once per distinct row, then everything is summed per
+    device, so the devices table meets few rows.  Rows without a time come last.
+    """
+    ev = web_events(spark, data_dir)
+    distinct = ev.groupBy(*ev.columns).agg(F.count("*").alias("n"))
+    per_device = distinct.groupBy(utc_date(TS).alias("event_date"), "device_id").agg(
+        F.sum("n").alias("num_rows"), F.sum(F.col("n") - 1).alias("repeated_rows"),
+        F.sum(F.when(F.col(USER).isNull(), F.col("n")).otherwise(0)).alias("null_user_rows"))
+    known = devices(spark, data_dir).select("device_id", F.lit(True).alias("known"))
+    counts = ["num_rows", "repeated_rows", "null_user_rows", "unknown_device_rows"]
+    daily = (per_device.join(known, "device_id", "left")
+             .withColumn("unknown_device_rows", F.when(F.col("known").isNull(), F.col("num_rows")).otherwise(0))
+             .groupBy("event_date").agg(*[F.sum(name).alias(name) for name in counts]))
+    calendar = (daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).where("first IS NOT NULL")
+                .select(F.explode(F.sequence("first", "last")).alias("event_date")))
+    before = Window.orderBy("event_date").rowsBetween(-baseline_days, -1)
+    dated = (calendar.join(daily, "event_date", "left").fillna(0, counts)
+             .withColumn("usual_rows", F.avg("num_rows").over(before)))
+    undated = daily.where("event_date IS NULL").withColumn("usual_rows", F.lit(None).cast("double"))
+    return dated.unionByName(undated).withColumn("volume_ratio", F.try_divide("num_rows", "usual_rows"))
+
+
 def host_daily_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 14
                                ) -> DataFrame:
     """Exact hits and approximate distinct visitors per host and UTC day.

@@ -72,12 +72,16 @@ MEDAL_AWARDS = _schema(("match_id", S), ("player_gamertag", S), ("medal_id", L),
 MEDALS = _schema(("medal_id", L), ("classification", S), ("name", S),
                  ("description", S), ("difficulty", I))
 
-NATION = _schema(("n_nationkey", L), ("n_name", S), ("n_regionkey", L))
-REGION = _schema(("r_regionkey", L), ("r_name", S))
+LEDGER_ENTRIES = _schema(("entry_id", L), ("user_id", L), ("entry_time", TS), ("entry_type", S),
+                         ("category", S), ("amount_cents", L))
+
+IP_RANGES = _schema(("ip_from", L), ("ip_to", L), ("country_code", S), ("region_name", S),
+                    ("city_name", S))
 
 SCHEMAS = {
     "web_events": WEB_EVENTS, "devices": DEVICES, "traffic_log": TRAFFIC_LOG,
     "player_seasons": PLAYER_SEASONS, "teams": TEAMS, "games": GAMES,
     "game_details": GAME_DETAILS, "actor_films": ACTOR_FILMS, "matches": MATCHES,
     "match_details": MATCH_DETAILS, "medal_awards": MEDAL_AWARDS, "medals": MEDALS,
+    "ledger_entries": LEDGER_ENTRIES, "ip_ranges": IP_RANGES,
 }

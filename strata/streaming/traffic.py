@@ -9,9 +9,7 @@ so a replayed batch after a restart replaces rather than duplicates.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,19 +27,21 @@ EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 PARSED_COLUMNS = ["record_offset", "url", "referrer", "user_agent", "host", "ip", "headers",
                   "event_timestamp"]
 
-WINDOW = "5 minutes"
-DISORDER = "15 seconds"
+WINDOW, WINDOW_SECONDS = "5 minutes", 300
+DISORDER, DISORDER_SECONDS = "15 seconds", 15
 SESSION_GAP = "5 minutes"
 
 
-def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None
-                    ) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
     """The broker log as a stream of the Parquet files in ``folder`` (optionally only
     those matching ``file_glob``), with the declared schema (no inference).
     """
     reader = spark.readStream.schema(TRAFFIC_LOG)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -58,12 +58,16 @@ def read_broker_stream(spark: SparkSession, options: dict[str, str]) -> DataFram
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """Parse each record's JSON value; adds ``event_timestamp`` and ``_bad`` (a reason)."""
-    rec = F.from_json(F.col("value"), RECORD_SCHEMA)
+    rec = F.from_json(F.col("value"), RECORD_SCHEMA, {"allowSingleQuotes": "false"})
+    # The parser stops after the first value.  As the only and as the first of two
+    # items of a list, a value counts right in both cases if nothing follows it.
+    alone = ((F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]"))) == 2))
     text = rec["event_time"]
     well_formed = text.rlike(EVENT_TIME_FORM)
     ts = F.when(well_formed, F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)))
     bad = (F.when(F.col("value").isNull() | (F.trim(F.col("value")) == ""), "empty")
-           .when(rec.isNull(), "not a JSON object")
+           .when(rec.isNull() | ~F.coalesce(alone, F.lit(False)), "not a JSON object")
            .when(text.isNull(), "no event_time")
            .when(ts.isNull(), "bad event_time"))
     return raw.select(
@@ -110,7 +114,7 @@ def sessions(events: DataFrame, keys: list[str], gap: str = SESSION_GAP) -> Data
     for k in keys:
         cond = F.col(k).isNotNull()
         known = cond if known is None else known & cond
-    grouped = events.where(_above_watermark(known)).groupBy(
+    grouped = events.where(known).groupBy(
         F.session_window("event_timestamp", gap).alias("s"), *keys)
     return grouped.agg(F.count(F.lit(1)).alias("num_events")).select(
         *keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
@@ -122,25 +126,32 @@ def sessions_bucketed(events: DataFrame, keys: list[str], gap_minutes: int = 5)
 
     Events closer than the gap always share a session, so the events of each
     (keys, gap-long bucket) are first combined map-side into (first, last,
-    count).  A session window whose gap for each bucket is its own span plus
-    the gap then merges buckets exactly as the events would merge: a key
-    with a third of all events still yields at most one row per bucket.
+    count): a key with a third of all events still yields at most one row per
+    bucket.
     """
     known = None
     for k in keys:
         cond = F.col(k).isNotNull()
         known = cond if known is None else known & cond
-    gap = f"{gap_minutes} minutes"
-    buckets = (events.where(_above_watermark(known))
-               .groupBy(*keys, F.window("event_timestamp", gap).alias("_b"))
-               .agg(F.min("event_timestamp").alias("_first"),
-                    F.max("event_timestamp").alias("_last"),
-                    F.count(F.lit(1)).alias("_n")))
-    micros = F.unix_micros("_last") - F.unix_micros("_first") + F.lit(gap_minutes * 60_000_000)
+    buckets = (events.where(known)
+               .groupBy(*keys, F.window("event_timestamp", f"{gap_minutes} minutes").alias("_b"))
+               .agg(F.min("event_timestamp").alias("first"),
+                    F.max("event_timestamp").alias("last"),
+                    F.count(F.lit(1)).alias("num_events")))
+    return merged_sessions(buckets, keys, gap_minutes)
+
+
+def merged_sessions(buckets: DataFrame, keys: list[str], gap_minutes: int = 5) -> DataFrame:
+    """Sessions from the first event, last event and number of events of each bucket.
+
+    A session window whose gap for each bucket is its own span plus the gap
+    merges buckets exactly as the events would merge.
+    """
+    micros = F.unix_micros("last") - F.unix_micros("first") + F.lit(gap_minutes * 60_000_000)
     span = F.make_interval(secs=(micros.cast("decimal(20,0)") / F.lit(1_000_000))
                            .cast("decimal(18,6)"))
-    grouped = buckets.groupBy(*keys, F.session_window("_first", span).alias("s"))
-    return grouped.agg(F.sum("_n").alias("num_events")).select(
+    grouped = buckets.groupBy(*keys, F.session_window("first", span).alias("s"))
+    return grouped.agg(F.sum("num_events").alias("num_events")).select(
         *keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
         "num_events")
 
@@ -163,30 +174,45 @@ def ipv4_to_long(ip: Column) -> Column:
 
 
 BLOCK = 1 << 16  # addresses of a /16 block
+PLACE = ["country_code", "region_name", "city_name"]
 
 
-def geo_enrich(events: DataFrame, ranges: DataFrame, ip: str = "ip") -> DataFrame:
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """The same places in ranges that don't overlap, cut at /16 blocks.
+
+    ``ranges`` has ``ip_from`` and ``ip_to`` (both inclusive) and the place.
+    Where ranges overlap, the narrowest holds.  All starts and ends within a
+    block cut it into pieces, and each piece takes the narrowest range over it;
+    a block has at most 65,536 pieces, however many ranges there are.
+    """
+    block = lambda at: F.floor(F.col(at) / BLOCK).cast("bigint")
+    ranked = F.struct((F.col("ip_to") - F.col("ip_from")).alias("width"), "ip_from", *PLACE).alias("range")
+    parts = (ranges.where("ip_from <= ip_to")
+             .select(F.explode(F.sequence(block("ip_from"), block("ip_to"))).alias("block"), ranked, "ip_from", "ip_to")
+             .select("block", "range", F.greatest("ip_from", F.col("block") * BLOCK).alias("low"),
+                     F.least("ip_to", (F.col("block") + 1) * BLOCK - 1).alias("high")))
+    edges = parts.select("block", F.explode(F.array("low", F.col("high") + 1)).alias("ip_from")).distinct()
+    ahead = F.lead("ip_from").over(Window.partitionBy("block").orderBy("ip_from"))
+    pieces = edges.withColumn("ip_to", ahead - 1).where("ip_to IS NOT NULL")
+    return (pieces.join(parts, "block").where("ip_from BETWEEN low AND high")
+            .groupBy("block", "ip_from", "ip_to").agg(F.min("range").alias("range"))
+            .select("block", "ip_from", "ip_to", *[f"range.{name}" for name in PLACE]))
+
+
+def geo_enrich(events: DataFrame, places: DataFrame, ip: str = "ip") -> DataFrame:
     """Add ``geodata``: JSON with country, state and city of the range holding the IP.
 
-    ``ranges`` has (start_ip, end_ip, country, state, city), inclusive
-    numeric bounds.  Each range is listed under every /16 block it covers,
-    so the lookup is an equi-join on the block plus a ``between`` test
-    rather than a range join.  No match gives ``{}``; a missing field ``""``.
+    ``places`` comes from :func:`disjoint_ranges`, so an event meets at most one
+    range and the lookup is an equi-join on the /16 block.  No match gives
+    ``{}``; a missing field ``""``.
     """
-    blocks = ranges.select(
-        F.explode(F.sequence(F.floor(F.col("start_ip") / BLOCK).cast("bigint"),
-                             F.floor(F.col("end_ip") / BLOCK).cast("bigint"))).alias("_blk"),
-        "start_ip", "end_ip", "country", "state", "city")
-    keyed = events.withColumn("_ipn", ipv4_to_long(F.col(ip))) \
-        .withColumn("_blk", F.floor(F.col("_ipn") / BLOCK).cast("bigint"))
-    cond = ((keyed["_blk"] == blocks["_blk"])
-            & keyed["_ipn"].between(blocks["start_ip"], blocks["end_ip"]))
-    joined = keyed.join(blocks, cond, "left")
-    geo = F.when(F.col("start_ip").isNull(), F.lit("{}")).otherwise(F.to_json(F.struct(
-        F.coalesce("country", F.lit("")).alias("country"),
-        F.coalesce("state", F.lit("")).alias("state"),
-        F.coalesce("city", F.lit("")).alias("city"))))
-    return joined.select(*events.columns, geo.alias("geodata"))
+    number = ipv4_to_long(F.col(ip))
+    keyed = events.withColumn("_ip", number).withColumn("_block", F.floor(number / BLOCK).cast("bigint"))
+    joined = keyed.join(places, (keyed["_block"] == places["block"])
+                        & keyed["_ip"].between(places["ip_from"], places["ip_to"]), "left")
+    geo = F.when(F.col("ip_from").isNull(), F.lit("{}")).otherwise(F.to_json(F.struct(
+        *[F.coalesce(column, F.lit("")).alias(name) for column, name in zip(PLACE, ("country", "state", "city"))])))
+    return joined.select(*[keyed[name] for name in events.columns], geo.alias("geodata"))
 
 
 def to_json_records(events: DataFrame) -> DataFrame:
@@ -227,31 +253,3 @@ def run_stream(df: DataFrame, checkpoint: str, sink: str | None = None,
     else:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def end_of_input_marker(spark: SparkSession, path: str, when: dt.datetime) -> None:
-    """Append one control record whose event time is ``when``.
-
-    Spark has no end-of-input watermark for a bounded replay, so windows
-    still open at the end would never be emitted in append mode.  A control
-    record (offset -1, filtered out after the watermark) moves the watermark
-    past every window, exactly as later traffic would.
-    """
-    text = when.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.000Z")
-    row = [(-1, -1, when, '{"event_time": "%s"}' % text)]
-    spark.createDataFrame(row, TRAFFIC_LOG).write.mode("append").parquet(path)
-
-
-def _above_watermark(cond: Column) -> Column:
-    """A filter condition that stays above the watermark operator.
-
-    Spark moves filters that do not refer to the event-time column below the
-    watermark, so rows they drop would no longer advance it; wrapping the
-    condition in a test of the event-time column keeps it where it is.
-    """
-    return F.when(F.col("event_timestamp").isNotNull(), cond).otherwise(F.lit(False))
-
-
-def without_control(events: DataFrame) -> DataFrame:
-    """Drop control records after the watermark has seen them."""
-    return events.where(_above_watermark(F.col("record_offset") >= 0))

@@ -13,7 +13,7 @@ from collections import Counter
 
 TABLES = ["web_events", "devices", "traffic_log", "player_seasons", "teams", "games",
           "game_details", "actor_films", "matches", "match_details", "medal_awards", "medals",
-          "nation", "region"]
+          "ledger_entries", "ip_ranges"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

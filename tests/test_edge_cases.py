@@ -2,6 +2,8 @@
 
 import datetime as dt
 import hashlib
+import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from strata.operators.scd import scd2_incremental, scd2_streaks
 from strata.plans.experiments import bucket_value, variant_of
 from strata.plans.web import REFERRER_RULES
 from strata.sources.schemas import TRAFFIC_LOG
-from strata.streaming.traffic import geo_enrich, parse_records, parsed_events, sessions
+from strata.streaming.traffic import disjoint_ranges, geo_enrich, parse_records, parsed_events, sessions
 
 UTC = dt.timezone.utc
 
@@ -173,17 +175,33 @@ def test_sessions_split_only_on_gaps_longer_than_five_minutes(spark):
     assert out == [(1, dt.timedelta(minutes=5)), (2, dt.timedelta(minutes=10))]
 
 
+RANGES = "ip_from bigint, ip_to bigint, country_code string, region_name string, city_name string"
+
+
 def test_geo_enrich_lookup_and_misses(spark):
-    ranges = spark.createDataFrame([(16777216, 33554431, "AA", None, "Town")],
-                                   "start_ip bigint, end_ip bigint, country string, state string, "
-                                   "city string")
+    ranges = spark.createDataFrame([(16777216, 33554431, "AA", None, "Town")], RANGES)
     events = spark.createDataFrame([("1.2.3.4",), ("2.0.0.1",), ("not an ip",), (None,)],
                                    "ip string")
-    out = [r.geodata for r in geo_enrich(events, ranges).orderBy(F.col("ip").asc_nulls_last())
+    out = [r.geodata for r in geo_enrich(events, disjoint_ranges(ranges)).orderBy(F.col("ip").asc_nulls_last())
            .collect()]
     assert out == ['{"country":"AA","state":"","city":"Town"}', "{}", "{}", "{}"]
 
 
+def test_every_address_gets_its_narrowest_range(spark):
+    draw = random.Random(2)
+    ranges = [(low, low + draw.choice([0, 3, 40, 70_000, 200_000]), f"C{k}", None, "")
+              for k, low in enumerate(draw.randrange(300_000) for _ in range(40))]
+    addresses = sorted({draw.randrange(600_000) for _ in range(500)} | {r[0] for r in ranges} | {r[1] for r in ranges})
+    expected = []
+    for at in addresses:
+        over = [(high - low, low, name) for low, high, name, _, _ in ranges if low <= at <= high]
+        expected.append(min(over)[2] if over else None)
+    events = spark.createDataFrame([(at, ".".join(str(at >> k & 255) for k in (24, 16, 8, 0))) for at in addresses],
+                                   "at bigint, ip string")
+    rows = geo_enrich(events, disjoint_ranges(spark.createDataFrame(ranges, RANGES))).orderBy("at").collect()
+    assert [json.loads(row.geodata).get("country") for row in rows] == expected
+
+
 def test_variant_assignment_matches_md5_by_hand(spark):
     ids = [0, 1, 42, 2 ** 62, -7]
     df = spark.createDataFrame([(i,) for i in ids], "user_id bigint")
