@@ -39,6 +39,7 @@ QUERIES = {
     "host_daily_visitors_approx": web.host_daily_visitors_approx,
     "host_weekly_visitors_approx": web.host_weekly_visitors_approx,
     "retention_by_cohort_week": web.retention_by_cohort_week,
+    "web_history_bootstrap": web.web_history_bootstrap,
     "daily_web_refresh": web.daily_web_refresh,
     # actors
     "actors_cumulate_year": actors.actors_cumulate_year,

@@ -572,12 +572,116 @@ def host_weekly_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int =
                          F.hll_sketch_estimate("_sketch").alias("approx_visitors"))
 
 
-# --- the daily job ------------------------------------------------------------
+# --- history and the daily job --------------------------------------------------
+
+BIT_COLUMNS = [USER, "datelist_int", "date"]
+# Tables with a partition per day: its column, and what the report adds up.
+DAILY_TABLES = {
+    "users_cumulated": ("date", F.size), "user_devices_cumulated": ("date", F.size), "hosts_cumulated": ("date", F.size),
+    "users_growth_accounting": ("date", F.size),
+    "monthly_user_site_hits": ("date_partition", lambda hits: F.aggregate(
+        hits, F.lit(0).cast("bigint"), lambda total, n: total + F.coalesce(n, F.lit(0)))),
+}
+
+
+def _daily_snapshots(activity: DataFrame, keys: list[str], start: dt.date, end: dt.date) -> DataFrame:
+    """Each key's active dates so far, for every day from ``start`` to ``end`` since its first."""
+    per_key = activity.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("days"))
+    spine = F.explode(F.sequence(F.greatest(F.col("days")[0], F.lit(start)), F.lit(end))).alias("date")
+    return (per_key.select(*keys, "days", spine)
+            .select(*keys, F.filter("days", lambda day: day <= F.col("date")).alias("dates_active"), "date"))
+
+
+def _months(counts: DataFrame, keys: list[str], values: list[str], fill, kind: str) -> DataFrame:
+    """Arrays of 31 daily values per key and month, with the month's ``first_dom``."""
+    dated = counts.withColumn("month_start", F.trunc("date", "month")).withColumn("dom", F.dayofmonth("date"))
+    return month_arrays(dated, [*keys, "month_start"], dt.date(2000, 1, 31), values, fill, kind)
+
+
+def web_history_bootstrap(spark: SparkSession, data_dir: str, start=None, end=None, concurrency: int = 4) -> DataFrame:
+    """Load all tables of the daily job for the dates from ``start`` to ``end``, so that it can go on from there.
+
+    The events are read once and reduced to one row per user, device, host and
+    day, from which every table follows; no table is built from another day of
+    itself.  By default all days with events are loaded.  Returns the rows and the
+    total length or sum of the lists in each daily table, per date.
+    """
+    ev = web_events(spark, data_dir)
+    end = _resolve_day(ev, end)
+    shared_dir(spark)
+    base = (ev.where(before_day_end(TS, end)).groupBy(USER, "device_id", "host", utc_date(TS).alias("date"))
+            .agg(F.count("*").alias("hits")).checkpoint())
+    start = to_date(start if start is not None else base.agg(F.min("date")).first()[0] or end)
+    users = base.where(F.col(USER).isNotNull())
+    user_days = users.groupBy(USER, "date").agg(F.sum("hits").alias("hits"))
+    browsers = (users.select(USER, "device_id", "date").distinct()
+                .join(devices(spark, data_dir).select("device_id", "browser_type"), "device_id")
+                .select(USER, "browser_type", "date").distinct())
+    host_days = base.groupBy("host", "date").agg(F.sum("hits").alias("hit_array"), F.count_distinct(USER).alias("unique_visitors"))
+    cumulated = _daily_snapshots(user_days, [USER], start, end)
+    month_end = F.least(F.last_day("month_start"), F.lit(end))
+    loaded = lambda months, names: months.where(F.last_day("month_start") >= F.lit(start)).select(
+        "*", *[F.slice(name, F.lit(1), F.dayofmonth(month_end)).alias(f"{name}_") for name in names]).drop(*names) \
+        .withColumnsRenamed({f"{name}_": name for name in names})
+
+    by_day = _months(user_days, [USER], ["hits"], None, "bigint")
+    first_day = F.date_add("month_start", F.col("first_dom") - 1)
+    to_load = by_day.where((first_day <= F.lit(end)) & (F.last_day("month_start") >= F.lit(start)))
+    monthly = (to_load.select(USER, "hits", "month_start", first_day.alias("first_found_date"), F.explode(F.sequence(
+        F.greatest(first_day, F.lit(start)), month_end)).alias("date_partition"))
+        .withColumn("hit_array", F.slice("hits", F.lit(1), F.dayofmonth("date_partition"))))
+    arrays = loaded(_months(user_days, [USER], ["hits"], 0, "double"), ["hits"]).withColumnRenamed("hits", "metric_array") \
+        .withColumn("metric_name", F.lit("site_hits"))
+    states = growth_accounting(user_days.select(USER, "date"), USER, end, only_end=start == end)
+    tables = {
+        "users_cumulated": (cumulated, [USER, "dates_active", "date"]),
+        "user_datelist_int": (_bits_from(cumulated), BIT_COLUMNS),
+        "user_devices_cumulated": (_daily_snapshots(browsers, [USER, "browser_type"], start, end),
+                                   [USER, "browser_type", "dates_active", "date"]),
+        "hosts_cumulated": (_daily_snapshots(host_days, ["host"], start, end), ["host", "dates_active", "date"]),
+        "monthly_user_site_hits": (monthly, MONTHLY_COLUMNS),
+        "array_metrics": (arrays, [*ARRAY_METRIC_KEYS, "metric_array"]),
+        "host_activity_reduced": (loaded(_months(host_days, ["host"], ["hit_array", "unique_visitors"], 0, "bigint"),
+                                         ["hit_array", "unique_visitors"]),
+                                  ["host", "month_start", "hit_array", "unique_visitors"]),
+        "users_growth_accounting": (states.where(F.col("date") >= F.lit(start)), GROWTH_COLUMNS),
+    }
+    store = _store(spark, data_dir)
+
+    def load(name: str) -> None:
+        rows, columns = tables[name]
+        part = next(column for column in ("date", "date_partition", "month_start") if column in columns
+                    and (column != "month_start" or name not in DAILY_TABLES))
+        store.write(rows.select(*columns), name, partition_by=part, cluster_by=columns[:1])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        list(pool.map(load, tables))
+    return _loaded_days(spark, store, start, end)
+
+
+def _loaded_days(spark: SparkSession, store: TableStore, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows and totals of the daily tables for every date of a range, also those without rows."""
+    span = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")
+    days = spark.range(1).select(F.explode(F.array(*map(F.lit, DAILY_TABLES))).alias("table_name"), F.lit(0).alias("none")) \
+        .select("table_name", span, F.lit(0).cast("bigint").alias("num_rows"), F.lit(0).cast("bigint").alias("total"))
+    for name, (part, measure) in DAILY_TABLES.items():
+        rows = store.read(name)
+        if rows is not None:
+            lists = "hit_array" if part == "date_partition" else "dates_active"
+            days = days.unionByName(rows.where(F.col(part).between(F.lit(start), F.lit(end)))
+                                    .groupBy(F.lit(name).alias("table_name"), F.col(part).alias("date"))
+                                    .agg(F.count("*").alias("num_rows"), F.sum(measure(lists)).cast("bigint").alias("total")))
+    return days.groupBy("table_name", "date").agg(F.sum("num_rows").alias("num_rows"), F.sum("total").alias("total"))
+
 
 def daily_web_refresh(spark: SparkSession, data_dir: str, day=None,
-                      concurrency: int = 4) -> DataFrame:
+                      concurrency: int = 4, first_run: bool = True) -> DataFrame:
     """The daily fact job for day D.
 
+    If the day before isn't loaded, it is loaded from history once; with
+    ``first_run=False`` the job stops instead, so that a scheduled run never
+    rescans history unnoticed.
+
     Ingests D, then advances every day-keyed table from its D-1 partition and
     all events of D only, as each table's own job does (rows without a url are
     hits, too); each table's D partition is replaced, so a
@@ -588,6 +692,11 @@ def daily_web_refresh(spark: SparkSession, data_dir: str, day=None,
     """
     ev = web_events(spark, data_dir)
     day = _resolve_day(ev, day)
+    before = day - dt.timedelta(days=1)
+    if _store(spark, data_dir).read_partition("users_growth_accounting", "date", before) is None:
+        if not first_run:
+            raise ValueError(f"{before} isn't loaded; run web_history_bootstrap up to that day first")
+        web_history_bootstrap(spark, data_dir, before, before)
     ingest_web_events(spark, data_dir, day)
     today = ev.where(on_day(TS, day))
 
