@@ -250,6 +250,8 @@ def repair(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFram
         *BLOCK, "first_turn", "last_turn", "n_turns", "r.*")
 
 
+COUNTS = ["blank", "duplicate", "truncated", "illegal", "cost"]
+REPORT_ROWS = 1000
 REPORT = ("conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
           "repaired_sha256 string")
 
@@ -263,6 +265,7 @@ def reports(repaired: DataFrame) -> DataFrame:
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks = (block for batch in batches for block in batch.itertuples())
+        columns, rows = [field.split()[0] for field in REPORT.split(", ")], []
         for conv_id, parts in itertools.groupby(blocks, lambda block: None if pd.isna(block.conv_id) else block.conv_id):
             total, turns, known, audit = dict.fromkeys(COUNTS, 0), [], 0, []
             digest, begun, role = hashlib.sha256(), False, ""
@@ -279,13 +282,14 @@ def reports(repaired: DataFrame) -> DataFrame:
                     digest.update(("\n" * begun + part.lines).encode())
                     begun = True
             gaps = int(turns[1] - turns[0]) + 1 - known if turns else 0
-            yield pd.DataFrame([(conv_id, gaps, *total.values(), "".join(audit), digest.hexdigest())],
-                               columns=[field.split()[0] for field in REPORT.split(", ")])
+            rows.append((conv_id, gaps, *total.values(), "".join(audit), digest.hexdigest()))
+            if len(rows) == REPORT_ROWS:
+                yield pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
 
     lines = F.when(F.size("messages") > 0, F.array_join(
         F.transform("messages", lambda m: F.concat(m["role"], F.lit(":"), m["text"])), "\n"))
     return (repaired.withColumn("lines", lines).drop("messages").repartition("conv_id")
             .sortWithinPartitions("conv_id", "block").mapInPandas(merged, REPORT))
-
-
-COUNTS = ["blank", "duplicate", "truncated", "illegal", "cost"]
