@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 from strata.operators.layout import file_stats, write_sorted
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, input_version
 from strata.sources.tables import read_table
 
 EVENT_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time", "event_date"]
@@ -27,9 +27,10 @@ def sorted_layout_write(spark: SparkSession, data_dir: str,
     each task (no global sort); the rows read back are exactly the input's."""
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
+    version = input_version(read_table(spark, data_dir, "web_events"))
     write_sorted(_events_by_date(spark, data_dir), path, "event_date", sort_by or DEFAULT_SORT,
                  mode="overwrite")
-    store.mark_built("web_events_sorted")
+    store.mark_built("web_events_sorted", version)
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
@@ -37,10 +38,11 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes and rows of the clustered web-events table."""
     store = TableStore.for_source(spark, data_dir)
     path = store.path("web_events_sorted")
-    if not store.built_here("web_events_sorted"):
+    version = input_version(read_table(spark, data_dir, "web_events"))
+    if not store.built_here("web_events_sorted", version):
         write_sorted(_events_by_date(spark, data_dir), path, "event_date", DEFAULT_SORT,
                      mode="overwrite")
-        store.mark_built("web_events_sorted")
+        store.mark_built("web_events_sorted", version)
     rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("num_rows"))
     return file_stats(spark, path, "web_events_sorted").crossJoin(rows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import utc_date
 from strata.operators.layout import write_bucketed
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, input_version
 from strata.sources.tables import read_table
 
 BUCKETS = 16
@@ -28,7 +28,8 @@ def bucketed_match_tables(spark: SparkSession, data_dir: str, buckets: int = BUC
     """
     store = TableStore.for_source(spark, data_dir)
     names = _table_names(store)
-    if not rebuild and store.built_here("matches_bucketed") and all(
+    version = input_version(*[read_table(spark, data_dir, name) for name in names])
+    if not rebuild and store.built_here("matches_bucketed", version) and all(
             spark.catalog.tableExists(n) for n in names.values()):
         return names
     matches = read_table(spark, data_dir, "matches").withColumn(
@@ -40,7 +41,7 @@ def bucketed_match_tables(spark: SparkSession, data_dir: str, buckets: int = BUC
     write_bucketed(read_table(spark, data_dir, "medal_awards"), names["medal_awards"],
                    store.path("medal_awards_bucketed"), "match_id", buckets,
                    sort_by=["match_id", "player_gamertag"], mode="overwrite")
-    store.mark_built("matches_bucketed")
+    store.mark_built("matches_bucketed", version)
     return names
 
 

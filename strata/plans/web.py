@@ -32,7 +32,7 @@ from strata.operators.layout import gathered
 from strata.operators.reports import classify_by_rules, grouping_sets_report, rolling_metrics
 from strata.sources.schemas import DEVICES, WEB_EVENTS
 from strata.session import shared_dir
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, input_version
 from strata.sources.tables import read_as_stored, read_table
 
 TS = "event_time"
@@ -457,9 +457,11 @@ def web_events_typed_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event count and distinct hosts per (user, device), kept as a table for reuse."""
     store = _store(spark, data_dir)
-    if not store.built_here("user_device_activity"):
-        store.write(_user_device_activity(web_events(spark, data_dir)), "user_device_activity")
-        store.mark_built("user_device_activity")
+    ev = web_events(spark, data_dir)
+    version = input_version(ev)
+    if not store.built_here("user_device_activity", version):
+        store.write(_user_device_activity(ev), "user_device_activity")
+        store.mark_built("user_device_activity", version)
     return store.read("user_device_activity").select(USER, "device_id", "num_events", "hosts")
 
 
@@ -497,17 +499,16 @@ def ingest_web_events(spark: SparkSession, data_dir: str, day=None) -> DataFrame
     store = _store(spark, data_dir)
     # Quarantined rows are kept per UTC event date (NULL when the time is
     # missing), so a rerun of one day replaces only that day's rejects.
-    store.write(marked.where(F.col("_reason").isNotNull())
-                .withColumnRenamed("_reason", "reason")
-                .withColumn("event_date", utc_date(TS)), "web_events_quarantine",
-                partition_by="event_date")
-    good = marked.where(F.col("_reason").isNull()).drop("_reason") \
-        .withColumn("event_date", utc_date(TS))
-    store.write(gathered(good.select(*INGEST_COLUMNS), "event_date"), "web_events_clean", partition_by="event_date")
-    clean = store.read("web_events_clean")
+    bad = (marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+           .withColumn("event_date", utc_date(TS)))
+    good = marked.where(F.col("_reason").isNull()).select(*INGEST_COLUMNS[:-1], utc_date(TS).alias("event_date"))
     if day is not None:
-        clean = clean.where(F.col("event_date") == F.lit(to_date(day)))
-    return clean.select(*INGEST_COLUMNS)
+        day = to_date(day)
+        store.write_and_read(bad, "web_events_quarantine", "event_date", day, bad.columns)
+        return store.write_and_read(good, "web_events_clean", "event_date", day, INGEST_COLUMNS)
+    store.write(bad, "web_events_quarantine", partition_by="event_date")
+    store.write(gathered(good, "event_date"), "web_events_clean", partition_by="event_date")
+    return store.read("web_events_clean").select(*INGEST_COLUMNS)
 
 
 def web_events_health(spark: SparkSession, data_dir: str, baseline_days: int = 7) -> DataFrame:
@@ -545,12 +546,13 @@ def host_daily_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 1
     kept so weekly or monthly uniques can be merged without rescanning.
     """
     ev = web_events(spark, data_dir)
+    version = input_version(ev)
     daily = ev.groupBy("host", utc_date(TS).alias("event_date")).agg(
         F.count(F.lit(1)).alias("num_hits"),
         F.hll_sketch_agg(USER, lg_k).alias("visitor_sketch"))
     store = _store(spark, data_dir)
     store.write(daily, "host_daily_visitor_sketches")
-    store.mark_built("host_daily_visitor_sketches")
+    store.mark_built("host_daily_visitor_sketches", version)
     kept = store.read("host_daily_visitor_sketches")
     return kept.select("host", "event_date", "num_hits",
                        F.hll_sketch_estimate("visitor_sketch").alias("approx_visitors"))
@@ -561,7 +563,7 @@ def host_weekly_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int =
     """Approximate distinct visitors per host and week (weeks start on Monday),
     merged from the stored daily sketches without rescanning the events."""
     store = _store(spark, data_dir)
-    if not store.built_here("host_daily_visitor_sketches"):
+    if not store.built_here("host_daily_visitor_sketches", input_version(web_events(spark, data_dir))):
         host_daily_visitors_approx(spark, data_dir, lg_k)
     daily = store.read("host_daily_visitor_sketches")
     weekly = daily.groupBy("host", F.date_trunc("week", "event_date").cast("date")

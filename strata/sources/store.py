@@ -21,8 +21,19 @@ from strata.session import run_id, shared_dir
 TABLES_CONF = "spark.strata.tables"
 
 # Tables written by this process in the current application, which later
-# steps of the same run may reuse instead of rebuilding.
-_BUILT: set[tuple[str, str]] = set()
+# steps of the same run may reuse instead of rebuilding, and the version of the
+# input that each was built from.
+_BUILT: dict[tuple[str, str], tuple] = {}
+
+
+def input_version(*tables: DataFrame) -> tuple:
+    """Changes whenever a file of one of the raw ``tables`` is added, removed or written anew.
+
+    Only the files' names, sizes and times are looked at, not their columns.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(tuple(table.select(file.alias("file")).distinct()
+                       .agg(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)"))).first()) for table in tables)
 
 
 class TableStore:
@@ -48,12 +59,12 @@ class TableStore:
             return cls(spark, f"{kept.rstrip('/')}/{digest}")
         return cls(spark, f"{shared_dir(spark)}/strata-tables/{run_id(spark)}/{digest}")
 
-    def built_here(self, name: str) -> bool:
-        """Whether this application already wrote ``name`` (safe to reuse)."""
-        return (run_id(self.spark), self.path(name)) in _BUILT
+    def built_here(self, name: str, version: tuple) -> bool:
+        """Whether this application already wrote ``name`` from this version of the input."""
+        return _BUILT.get((run_id(self.spark), self.path(name))) == version
 
-    def mark_built(self, name: str) -> None:
-        _BUILT.add((run_id(self.spark), self.path(name)))
+    def mark_built(self, name: str, version: tuple) -> None:
+        _BUILT[run_id(self.spark), self.path(name)] = version
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -1,5 +1,7 @@
 """Results depend on the parameters of a run, not on what earlier runs wrote."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from strata.operators.tables import unwritten, upsert
@@ -75,3 +77,32 @@ def test_graph_queries_write_their_part_of_the_tables(spark, sf_small, tmp_path)
     league.team_vertices(spark, str(tmp_path))
     found = {r["type"]: r["count"] for r in store.read("vertices").groupBy("type").count().collect()}
     assert found == {"team": teams, "game": games}
+
+
+# Events made up for the test.
+EVENTS = "url string, referrer string, user_id long, device_id long, host string, event_time timestamp"
+
+
+def write_events(spark, folder, *rows):
+    spark.createDataFrame([(url, None, user, 1, "h", dt.datetime(2023, 1, 2, 12)) for url, user in rows], EVENTS) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/web_events.parquet")
+
+
+def test_rerun_of_a_day_leaves_nothing_of_the_last_run(spark, tmp_path):
+    folder = str(tmp_path)
+    found = lambda: [r.url for r in web.ingest_web_events(spark, folder, "2023-01-02").collect()]
+    apart = lambda: TableStore.for_source(spark, folder).read("web_events_quarantine").count()
+    write_events(spark, folder, ("/a", 1), ("", 2))
+    assert (found(), apart()) == (["/a"], 1)
+    write_events(spark, folder, ("/a", 1), ("/b", 2))
+    assert (sorted(found()), apart()) == (["/a", "/b"], 0)
+    write_events(spark, folder, ("", 2))
+    assert (found(), apart()) == ([], 1)
+
+
+def test_changed_input_is_not_answered_from_an_old_table(spark, tmp_path):
+    folder = str(tmp_path)
+    write_events(spark, folder, ("/a", 1))
+    assert web.user_device_rollup(spark, folder).count() == 1
+    write_events(spark, folder, ("/a", 1), ("/b", 2))
+    assert web.user_device_rollup(spark, folder).count() == 2
