@@ -3,8 +3,9 @@
 A page is cut into blocks of text.  For each block a small linear classifier
 gives the cost of dropping it and the cost of keeping it; these are the
 capacities from the source and to the sink.  Neighbouring blocks, and blocks
-with the same parent element, are tied by edges whose capacity is the cost of
-treating them differently.  The minimum cut is the cheapest labelling, and the
+whose elements have the same parent, are tied by edges whose capacity is the
+cost of treating them differently.  Text in an element that is clearly no
+article, such as a menu, is not tied to text outside such elements.  The minimum cut is the cheapest labelling, and the
 blocks on the source's side are the page's text.
 """
 
@@ -31,16 +32,19 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 ASIDE_TAGS = set("nav footer aside header form head menu dialog fieldset".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|"
-    r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget)(?:$|[\s_-])", re.I)
+    r"modal|nav\w*|newsletter|notice|popup|promo\w*|sidebar|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# These say so only if they are the whole name: "share", but hardly "share-price".
+VAGUE_NAMES = re.compile(r"(?:^|[\s_-])(?:menu|related|respond|share|sharing|social)(?:$|[\s_-])", re.I)
+WHOLE_NAMES = re.compile(r"(?<!\S)(?:menu|related|respond|share|sharing|social)(?!\S)", re.I)
 # Names that tell what an element has, lacks or is filed under, not what it is.
 FEATURE_NAMES = re.compile(r"(?<![^\s_-])(?:no|has|with|without)[_-]\S*|(?<!\S)(?:category|tag)-\S*", re.I)
 ARTICLE_TAGS = {"article", "main"}
 PAGE_TAGS = {"html", "body", "main"}
 
 # Weights of the classifier: positive speaks for content.
-BASE, IN_ARTICLE, IN_ASIDE, LINKED, SENTENCE, LONG = -0.5, 4.0, -12.0, -3.0, 0.7, 1.5
-NEIGHBOUR, SIBLING = 0.4, 0.3
+BASE, IN_ARTICLE, IN_ASIDE, LINKED, SENTENCE, LONG = -0.2, 4.0, -12.0, -3.0, 0.7, 1.5
+NAMED, HINTED = -7.0, -3.0
+NEIGHBOUR, SIBLING = 0.4, 1.0
 
 
 @dataclass
@@ -48,12 +52,18 @@ class Block:
     text: str
     parent: int
     score: float
+    marked: bool    # in an element that is clearly no article
 
 
-def named_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's class, id or role says that it is not the article."""
+def name_weight(tag: str, attributes: str) -> float:
+    """How much an element's class, id or role speaks against its text."""
     names = " ".join("".join(x) for x in NAMES.findall(attributes))
-    return bool(names) and tag not in PAGE_TAGS and bool(ASIDE_NAMES.search(FEATURE_NAMES.sub(" ", names)))
+    if not names or tag in PAGE_TAGS:
+        return 0.0
+    names = FEATURE_NAMES.sub(" ", names)
+    if ASIDE_NAMES.search(names) or WHOLE_NAMES.search(names):
+        return NAMED
+    return HINTED if VAGUE_NAMES.search(names) else 0.0
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -65,6 +75,7 @@ def page_blocks(page: str) -> list[Block]:
     # Open elements: tag, number, inside an article, inside an aside, number of the innermost aside by name.
     stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
     names: list[int] = []           # the last of these for each block
+    weights: dict[int, tuple[float, int]] = {}   # of elements by name, with the next such element around each
     around: set[int] = {0}          # elements that hold an article; so do all elements around them
     parts: list[str] = []
     linked = links = number = 0
@@ -73,10 +84,13 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, article, aside, name = next(x for x in reversed(stack) if x[0] not in INLINE)
+            outer = (x for x in reversed(stack) if x[0] not in INLINE)
+            own = next(outer)
+            _, _, article, aside, name = own
+            parent = next(outer, own)[1]
             score = (BASE + IN_ARTICLE * article + IN_ASIDE * aside + LINKED * min(1.0, linked / len(text))
                      + SENTENCE * (text[-1] in ".!?\"'") + LONG * min(1.0, len(text) / 200))
-            blocks.append(Block(text, parent, score))
+            blocks.append(Block(text, parent, score, aside))
             names.append(0 if aside else name)
         parts.clear()
         linked = 0
@@ -105,7 +119,9 @@ def page_blocks(page: str) -> list[Block]:
             number += 1
             _, _, article, aside, name = stack[-1]
             aside = aside or tag in ASIDE_TAGS
-            named = named_aside(tag, found["attributes"])
+            named = name_weight(tag, found["attributes"])
+            if named:
+                weights[number] = named, name
             if tag in ARTICLE_TAGS and not aside and not named:
                 for x in reversed(stack):
                     if x[1] in around:
@@ -115,8 +131,12 @@ def page_blocks(page: str) -> list[Block]:
             links += tag == "a"
     parts.append(page[at:])
     close()
+    total = {0: 0.0}
+    for name, (weight, outside) in weights.items():
+        total[name] = min(total[outside], 0.0 if name in around else weight)
     for block, name in zip(blocks, names):
-        block.score += IN_ASIDE * (name not in around)
+        block.score += total[name]
+        block.marked |= total[name] <= NAMED
     return blocks
 
 
@@ -164,12 +184,13 @@ def source_side(excess: list[float], edges: list[tuple[int, int, float]]) -> set
 def main_text(page: str | None) -> str:
     """The text of a page's content blocks, joined by single spaces; empty if there is none."""
     blocks = page_blocks(page or "")
-    edges = [(i, i + 1, NEIGHBOUR) for i in range(len(blocks) - 1)]
-    last: dict[int, int] = {}
+    edges = [(i, i + 1, NEIGHBOUR) for i, (a, b) in enumerate(zip(blocks, blocks[1:])) if a.marked == b.marked]
+    last: dict[tuple[int, bool], int] = {}
     for i, block in enumerate(blocks):
-        if block.parent in last:
-            edges.append((last[block.parent], i, SIBLING))
-        last[block.parent] = i
+        place = block.parent, block.marked
+        if place in last:
+            edges.append((last[place], i, SIBLING))
+        last[place] = i
     chosen = source_side([b.score for b in blocks], edges)
     return " ".join(block.text for i, block in enumerate(blocks) if i in chosen)
 

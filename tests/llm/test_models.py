@@ -122,6 +122,20 @@ def test_names_around_an_article_do_not_drop_it(page):
     assert main_text.main_text(page.format(text)) == text
 
 
+def test_neighbours_decide_about_short_blocks():
+    page = ('<nav><a href="/">Home</a></nav><h1>The river</h1><p>It rose in the night, and the old bridge was closed.</p>'
+            '<p>More soon</p><div class="notice">We use cookies.</div><footer>Imprint</footer>')
+    assert main_text.main_text(page) == "The river It rose in the night, and the old bridge was closed. More soon"
+    alone = [b.text for b in main_text.page_blocks(page) if b.score > 0]
+    assert alone == ["It rose in the night, and the old bridge was closed."]
+
+
+def test_part_of_a_name_is_a_hint_only():
+    page = ('<article><p>The firm grew.</p><div class="share-price"><p>Its shares rose by a tenth.</p></div>'
+            '<div class="share"><p>Tell your friends.</p></div></article>')
+    assert main_text.main_text(page) == "The firm grew. Its shares rose by a tenth."
+
+
 def test_captions_of_figures_are_text():
     page = ('<article><p>The river rose.</p><figure><img src="a.png"><figcaption>The old bridge</figcaption></figure>'
             '<p>It was closed.</p></article><footer>Imprint</footer>')
