@@ -2,10 +2,15 @@
 
 Each text becomes a vector of transformed shares.  For every language and
 source, a minimum-covariance-determinant estimate describes the bulk of the
-vectors: starting from medians, the half or more of the rows nearest to the
-centre give the next mean and covariance, again and again.  Texts far from the
+vectors: the half or more of the rows nearest to the centre give the next mean
+and covariance, again and again.  This starts once from medians and once from
+all rows; the result with the smaller determinant counts.  Texts far from the
 centre by Mahalanobis distance are rejected.  All steps are sums and
 quantiles per group, so a large group is spread over tasks.
+
+A small group says little about its own spread.  So each group's moments are
+averaged with those of its language, and these with those of all texts, as if
+so many more rows came from there.  A group's own share grows smoothly with it.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ USUAL_LENGTH = 5.5
 # Smallest spread of a statistic: a group without any symbol still allows for a few.
 FLOOR = 0.35
 MEDIAN_DISTANCE = 6.346    # median of chi-squared with 7 degrees of freedom
+# Rows that the wider group adds to each group.
+PRIOR_ROWS = 100.0
 
 
 def repeated_words(words: np.ndarray, window: int = WINDOW) -> int:
@@ -77,53 +84,75 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "source", measured("text").alias("m")).select("doc_id", "lang", "source", "m.*")
 
 
-def robust_distances(rows: DataFrame, steps: int = 4, core: float = 0.6, least: int = 200) -> DataFrame:
-    """``rows`` with ``distance``: squared robust distance of ``x`` from the centre of its group.
+def blended(groups: DataFrame, size: int) -> DataFrame:
+    """``groups`` with the averages ``m`` drawn towards those of the language and of all texts.
+
+    ``groups`` has ``language``, ``group``, the number of rows ``n`` and the
+    array ``m`` of ``size`` averages over them.
+    """
+    average = F.array(*[F.sum(F.col("n") * F.col("m")[i]) / F.sum("n") for i in range(size)])
+    drawn = lambda own, n, wide: F.zip_with(own, wide, lambda a, b: (a * F.col(n) + b * PRIOR_ROWS) / (F.col(n) + PRIOR_ROWS))
+    groups = kept(groups)
+    every = F.array(*[F.lit(v) for v in groups.agg(average.alias("m")).first()["m"]])
+    wider = (groups.groupBy("language").agg(F.sum("n").alias("wide_n"), average.alias("wide"))
+             .withColumn("wide", drawn("wide", "wide_n", every)))
+    return groups.join(if_small(kept(wider)), "language").withColumn("m", drawn("m", "n", F.col("wide"))).drop("wide", "wide_n")
+
+
+def robust_distances(rows: DataFrame, steps: int = 3, core: float = 0.6) -> DataFrame:
+    """``rows`` with ``distance``: squared robust distance of ``x`` from the centre of its language and source.
 
-    Groups are language and source; those with fewer than ``least`` rows are
-    pooled by language, and small languages with one another.  Null languages
-    and sources form groups of their own.
+    Null languages and sources form groups of their own.
     """
     d = len(STATISTICS)
-    blank = lambda c: F.coalesce(F.col(c), F.lit(""))
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < least).groupBy("lang").agg(F.sum("n").alias("pooled"))
-    names = (sizes.join(small.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")), "left")
-             .select(F.col("lang").alias("l"), F.col("source").alias("s"),
-                     F.when(F.col("n") >= least, F.concat_ws("\n", blank("lang"), blank("source"), F.lit("s")))
-                     .when(F.col("pooled") >= least, F.concat_ws("\n", blank("lang"), F.lit("l")))
-                     .otherwise("").alias("group")))
-    grouped = kept(rows.join(if_small(kept(names)), F.col("lang").eqNullSafe(F.col("l"))
-                             & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s"))
+    name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
+    grouped = kept(rows.withColumn("language", name("lang"))
+                   .withColumn("group", F.concat_ws("\n", "language", name("source"))))
+    if grouped.isEmpty():
+        return grouped.drop("language", "group").withColumn("distance", F.lit(0.0))
 
     @F.pandas_udf("double")
     def distance(x: pd.Series, mean: pd.Series, inverse: pd.Series) -> pd.Series:
         away = np.stack(x) - np.stack(mean)
         return pd.Series(np.einsum("ni,nij,nj->n", away, np.stack(inverse).reshape(-1, d, d), away))
 
-    @F.pandas_udf("array<double>")
-    def invert(covariance: pd.Series) -> pd.Series:
-        return pd.Series([np.linalg.inv(np.reshape(c, (d, d)) + FLOOR**2 * np.eye(d)).ravel() for c in covariance])
+    @F.pandas_udf("mean array<double>, inverse array<double>, volume double")
+    def shape(moments: pd.Series) -> pd.DataFrame:
+        out = []
+        for m in moments:
+            covariance = np.reshape(m[d:], (d, d)) - np.outer(m[:d], m[:d]) + FLOOR**2 * np.eye(d)
+            out.append((m[:d], np.linalg.inv(covariance).ravel(), np.linalg.slogdet(covariance)[1]))
+        return pd.DataFrame(out, columns=["mean", "inverse", "volume"])
 
     x = [F.col("x")[i] for i in range(d)]
-    middle = [F.percentile_approx(v, 0.5, 1000) for v in x]
-    zero = F.array(*[F.lit(0.0)] * (d * d))
-    model = grouped.groupBy("group").agg(F.array(*middle).alias("mean")).withColumn("inverse", invert(zero))
-    for step in range(steps + 1):
-        model = kept(model)
-        placed = grouped.join(if_small(model), "group").withColumn("distance", distance("x", "mean", "inverse"))
-        limits = placed.groupBy("group").agg(
-            F.percentile_approx("distance", F.array(F.lit(core), F.lit(0.5)), 1000).alias("limit"))
-        if step == steps:
-            scale = limits.select("group", (F.greatest(F.col("limit")[1], F.lit(1.0)) / MEDIAN_DISTANCE).alias("scale"))
-            return (placed.join(if_small(kept(scale)), "group")
-                    .withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0)))
-                    .drop("group", "mean", "inverse", "scale"))
-        inner = placed.join(if_small(kept(limits)), "group").where(F.col("distance") <= F.col("limit")[0])
-        moments = inner.groupBy("group").agg(
-            F.array(*[F.avg(v) for v in x]).alias("mean"),
-            F.array(*[F.covar_pop(x[i], x[j]) for i in range(d) for j in range(d)]).alias("covariance"))
-        model = moments.select("group", "mean", invert("covariance").alias("inverse"))
+    key = ["language", "group"]
+
+    def fitted(inner: DataFrame) -> DataFrame:
+        moments = inner.groupBy(*key).agg(F.count("*").alias("n"), F.array(
+            *[F.avg(v) for v in x], *[F.avg(v * w) for v in x for w in x]).alias("m"))
+        return kept(blended(moments, d + d * d).select("group", shape("m").alias("s")).select("group", "s.*"))
+
+    def placed(model: DataFrame) -> DataFrame:
+        return grouped.join(if_small(model), "group").withColumn("distance", distance("x", "mean", "inverse"))
+
+    medians = grouped.groupBy("group").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("mean"))
+    around = F.array(*[F.lit(float(i == j)) for i in range(d) for j in range(d)])
+    found = None
+    for model in (kept(medians.withColumn("inverse", around)), fitted(grouped)):
+        for _ in range(steps):
+            near = placed(model)
+            limits = kept(near.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("limit")))
+            model = fitted(near.join(if_small(limits), "group").where("distance <= limit"))
+        found = model if found is None else found.unionByName(model)
+    best = kept(found.groupBy("group").agg(F.min_by(F.struct("mean", "inverse"), "volume").alias("s")).select("group", "s.*"))
+
+    # The core has less spread than all rows; the median distance makes up for it.
+    result = placed(best)
+    scale = result.groupBy(*key).agg(F.count("*").alias("n"), F.array(
+        F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0))).alias("m"))
+    scale = kept(blended(scale, 1).select("group", F.col("m")[0].alias("scale")))
+    return (result.join(if_small(scale), "group").withColumn("distance", F.col("distance") / F.col("scale"))
+            .drop("language", "group", "mean", "inverse", "scale"))
 
 
 def judge(docs: DataFrame, cutoff: float = 18.475) -> DataFrame:
