@@ -35,6 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ from strata.llm.text import MIX_A, MIX_B, mix, shingles, word_hashes
 CLASS_RATIO = 1.6
 PARTS = 4
 SHORT_BITS = 40
+FILTER_BITS = 28
 BLOCK_ROWS = 256
 
 
@@ -127,13 +129,38 @@ def set_ids(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 
 
-def candidate_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each of the ``keys`` that occur more than once.
+
+    Its size is fixed.  Other keys can fall on the same bits, the more the
+    larger the corpus, so keys that pass still have to be counted.  Most keys
+    occur once; they are told apart by a part of their bits, as that is all
+    that has to be shuffled for it.
+    """
+    bit = F.shiftrightunsigned("short", SHORT_BITS - FILTER_BITS)
+    shared = (keys.select(F.shiftrightunsigned("key", 64 - SHORT_BITS).alias("short"))
+              .groupBy("short").count().where("count > 1"))
+    maps = (shared.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(2**15 - 1)).alias("bit"))
+            .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    out = np.zeros((2 ** (FILTER_BITS - 15), 2**12), np.uint8)
+    for part, bits in zip(maps["part"].to_pylist(), maps["bits"]):
+        out[part] = np.frombuffer(bits.as_py(), np.uint8)
+    return out.ravel()
+
+
+def passing(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """The keys whose bit is set."""
+    bit = keys >> np.uint64(64 - FILTER_BITS)
+    return keys[(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+
+
+def candidate_keys(docs: DataFrame, words: int, percent: int, common: Broadcast,
+                   bitmap: Broadcast | None = None) -> DataFrame:
     """The lists of ``keys`` of each document with words, and how many of them are ``needed``.
 
-    Results leave a task in small blocks, so its memory does not depend on the
-    batch size.
+    With a ``bitmap`` only the keys that pass it are listed.  Results leave a
+    task in small blocks, so its memory does not depend on the batch size.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +173,7 @@ def candidate_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         set_id = _set_id(found)
                         for level, (needed, keys) in enumerate(fragment_keys(found, percent, common.value)):
                             rows.append((doc_id, set_id, level, needed))
-                            lists.append(keys)
+                            lists.append(passing(keys, bitmap.value) if bitmap else keys)
                 columns = list(zip(*rows)) or [()] * 4
                 ends = np.cumsum([len(keys) for keys in lists]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -187,24 +214,27 @@ def well_shared(members: DataFrame, rounds: int = 2) -> DataFrame:
     return members.select("set_id", "key")
 
 
-def candidate_leaders(keys: DataFrame, plain: DataFrame) -> DataFrame:
+def candidate_leaders(docs: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (``leader``, ``member``) of sets such that sets with a common key have a common leader.
 
     The leader of a key is the set that shares most keys with others: in a
     group of edited copies that is the least edited one.  ``plain`` has the set
-    of each document.  ``keys`` are worked out twice, as that is cheaper than to
-    store them.  Most keys occur once; they are sorted out by a part of
-    their bits, as that is all that has to be shuffled for it.
+    of each document.  Keys are worked out twice, as that is cheaper than to
+    store them; the second time most of those that occur once are left out.
     """
+    context = docs.sparkSession.sparkContext
     sets = plain.where("set_id IS NOT NULL")
     firsts = sets.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = kept(sets.select("doc_id", "set_id").join(firsts, "set_id").where("doc_id > first")
                   .select("doc_id", "set_id"))
-    keyed = (keys.join(if_small(copies), ["doc_id", "set_id"], "left_anti")
-             .select("set_id", "level", "needed", F.explode("keys").alias("key")))
-    short = F.shiftrightunsigned("key", 64 - SHORT_BITS).alias("short")
-    shared = kept(keyed.select(short).groupBy("short").count().where("count > 1").select("short"))
-    members = well_shared(kept(keyed.withColumn("short", short).join(if_small(shared), "short").drop("short").distinct()))
+    copies = if_small(copies)
+    common = context.broadcast(common_shingles(docs, words))
+
+    def keyed(bitmap: Broadcast | None) -> DataFrame:
+        return (candidate_keys(docs, words, percent, common, bitmap).join(copies, ["doc_id", "set_id"], "left_anti")
+                .select("set_id", "level", "needed", F.explode("keys").alias("key")))
+
+    members = well_shared(kept(keyed(context.broadcast(key_filter(keyed(None)))).distinct()))
     weight = members.groupBy("set_id").agg(F.count("*").alias("weight"))
     leaders = (members.join(weight, "set_id").groupBy("key")
                .agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("leader")))
@@ -216,10 +246,10 @@ def _xor(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
-def links(docs: DataFrame, keys: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, plain: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect all sets of a similarity of ``percent`` or more."""
     far, near = 100 + percent, 100 - percent   # linked: far * differences <= near * (size + size)
-    pairs = kept(candidate_leaders(keys, plain))
+    pairs = kept(candidate_leaders(docs, plain, words, percent))
     pairs = pairs.join(pairs.groupBy("leader").agg((F.count("*") > 1).alias("several")), "leader")
     active = pairs.select(F.explode(F.array("leader", "member")).alias("set_id")).distinct()
     chosen = kept(plain.join(active, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
@@ -290,7 +320,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", "text")
     plain = kept(set_ids(docs, words))
-    roots = components(links(docs, candidate_keys(docs, words, percent), plain, words, percent))
+    roots = components(links(docs, plain, words, percent))
     named = plain.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))

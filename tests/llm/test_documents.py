@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,28 @@ def test_quality_rules_reject_outliers_only(spark):
     assert not any(kept for k, kept in found.items() if k >= 1000) and len(found) == 322
 
 
+def test_small_groups_are_judged_alike(spark):
+    rng = random.Random(12)
+    vector = lambda: [rng.gauss(0, 0.5) for _ in outliers.STATISTICS]
+    rows = [(k, "en", "big", vector()) for k in range(600)] + [(k, "en", "small", vector()) for k in range(1000, 1199)]
+    rows += [(2000, "en", "small", [3.0] * 7), (2001, "en", "alone", [3.0] * 7), (2002, None, None, [0.1] * 7)]
+    schema = "doc_id long, lang string, source string, x array<double>"
+    far = lambda rows: {r.doc_id: r.distance for r in outliers.robust_distances(spark.createDataFrame(rows, schema)).collect()}
+    before, after = far(rows), far(rows + [(3000, "en", "small", vector())])
+    assert len(before) == len(rows) and min(before[2000], before[2001]) > 40 and before[2002] < 5
+    assert all(abs(after[k] - d) < 0.5 + 0.15 * d for k, d in before.items())     # one more row makes no jump
+    assert outliers.robust_distances(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_keys_of_several_sets_pass_the_filter(spark):
+    keys = np.random.default_rng(13).integers(0, 2**64, 3000, np.uint64)
+    twice = spark.createDataFrame([(int(k),) for k in np.concatenate((keys, keys[:1000])).view(np.int64)], "key long")
+    bitmap = near_duplicates.key_filter(twice)
+    assert (near_duplicates.passing(keys[:1000], bitmap) == keys[:1000]).all()
+    assert len(near_duplicates.passing(keys[1000:], bitmap)) < 20
+    assert not near_duplicates.key_filter(twice.limit(0)).any()
+
+
 def expected_digest(text):
     """Quartile codes of hashed byte triplets, counted one by one."""
     data, counts = text.encode(), [0] * digests.BUCKETS
