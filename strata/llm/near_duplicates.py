@@ -6,10 +6,10 @@ fragments.  The fragments serve twice.
 *Candidates.*  Two linked sets differ in at most k shingles, k following from
 their sizes and the threshold.  Cut into more than k fragments, at least one
 fragment without a difference remains, so linked sets share the digest of a
-whole fragment.  Shingles that are common in a sample are left out of the
+whole fragment.  Shingles that many documents have are left out of the
 digests: without them two sets differ in no more shingles than before, so no
-candidate is lost whatever the sample, and passages that many documents share
-make no candidates.  There are a quarter more fragments than that takes, so a
+candidate is lost whichever are left out, and passages that many documents
+share make no candidates.  There are a quarter more fragments than that takes, so a
 linked set has a known number of fragments in common with others; sets that
 merely share a passage with others have fewer and are left out.
 
@@ -47,6 +47,8 @@ PARTS = 4
 SHORT_BITS = 40
 FILTER_BITS = 28
 BLOCK_ROWS = 256
+LEAST_COMMON = 4
+MOST_COMMON = 1 << 18
 
 
 def _set_id(found: np.ndarray) -> int:
@@ -97,20 +99,35 @@ def fragment_keys(found: np.ndarray, percent: int, common: np.ndarray) -> list[t
     return keys
 
 
-def common_shingles(docs: DataFrame, words: int, sample: int = 4000, least: int = 4) -> np.ndarray:
-    """Shingles of at least ``least`` of about ``sample`` documents, picked by a hash of their text."""
-    grain = 1 << 30
-    share = int(min(1.0, sample / max(1, docs.count())) * grain)
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(grain)) < share)
+def common_shingles(docs: DataFrame, words: int, total: int) -> np.ndarray:
+    """Shingles of many documents, sorted; ``total`` is the number of shingles of all ``docs``.
+
+    Every document is counted, in blocks of which each reports the shingles
+    that several of its documents have.  A shingle is common if the reports add
+    up to a fixed share of ``total``, so there are at most ``MOST_COMMON``.
+    Counts can be too low, by less than ``LEAST_COMMON`` for each block.
+    """
+
+    def report(found: list[np.ndarray]) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate(found), return_counts=True)
+        often = n >= LEAST_COMMON
+        return pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [np.zeros(0, np.uint64)], 0
         for batch in batches:
             for text in batch["text"]:
                 found = shingles(word_hashes(text.as_py() or ""), words)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
-
-    counted = (picked.select("text").mapInArrow(listed, "shingle long").groupBy("shingle").count()
-               .where(F.col("count") >= least).select("shingle").toArrow())
+                if size + len(found) > LEAST_COMMON * MOST_COMMON:
+                    yield report(block)
+                    block, size = [], 0
+                block.append(found)
+                size += len(found)
+        yield report(block)
+
+    counted = (docs.select("text").mapInArrow(listed, "shingle long, n long")
+               .groupBy("shingle").agg(F.sum("n").alias("n"))
+               .where(F.col("n") * MOST_COMMON >= total).select("shingle").toArrow())
     return np.sort(counted["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
@@ -228,7 +245,8 @@ def candidate_leaders(docs: DataFrame, plain: DataFrame, words: int, percent: in
     copies = kept(sets.select("doc_id", "set_id").join(firsts, "set_id").where("doc_id > first")
                   .select("doc_id", "set_id"))
     copies = if_small(copies)
-    common = context.broadcast(common_shingles(docs, words))
+    total = plain.agg(F.sum("n_shingles")).first()[0] or 0
+    common = context.broadcast(common_shingles(docs, words, total))
 
     def keyed(bitmap: Broadcast | None) -> DataFrame:
         return (candidate_keys(docs, words, percent, common, bitmap).join(copies, ["doc_id", "set_id"], "left_anti")

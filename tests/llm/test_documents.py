@@ -68,6 +68,18 @@ def test_near_duplicates_of_repeated_and_missing_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_in_all_documents(spark, monkeypatch):
+    rng = random.Random(14)
+    texts = [f"{rng.randrange(6000)} x {rng.randrange(3)}" for _ in range(12_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).coalesce(1)
+    often = [text for text, n in collections.Counter(texts).items() if n >= 4]
+    keys = {int(near_duplicates.shingles(near_duplicates.word_hashes(text), 3)[0]) for text in often}
+    assert len(keys) > 100 and set(near_duplicates.common_shingles(docs, 3, len(texts)).tolist()) == keys
+    monkeypatch.setattr(near_duplicates, "MOST_COMMON", 1000)      # several blocks; common: at least 12 documents
+    docs = docs.unionByName(spark.createDataFrame([(k, "a b c") for k in range(40)], SCHEMA)).coalesce(1)
+    assert len(near_duplicates.common_shingles(docs, 3, 12_040)) == 1
+
+
 # Invented addresses and numbers.
 PRIVATE = ["mail a.b@x-y.org, c_d@e.f.g_h@i.jk now", "ip 1.2.3.4.5.6.7.8 and 300.1.1.1 or 0255.1.2.3", "no data", "", None,
            "card 4539 1488 0343 6467 or 4539148803436468", "call +1 (202) 555-0147 or +12 34", "ü+49 30 1234567 ü@ü.de a@b",
