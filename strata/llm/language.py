@@ -137,4 +137,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found, score = score_texts(shared.value, [t if isinstance(t, str) else None for t in part])
             yield pd.DataFrame({"lang_pred": found, "score": score})
 
-    return docs.withColumn("language", predict("text"))
+    # Spark would repeat a deterministic function in a filter on its result, with a second Python worker per task.
+    return docs.withColumn("language", predict.asNondeterministic()("text"))

@@ -40,6 +40,14 @@ def test_language_of_odd_rows(spark):
     assert {r.language.lang_pred for r in language.identify(docs, blind).collect()} == {"und"}
 
 
+def test_language_is_found_once_for_each_text(spark, tmp_path):
+    model = language.fit(spark.createDataFrame([("the house", "en"), ("das haus", "de")], "text string, lang string"))
+    spark.createDataFrame([("the",), ("12",)], "text string").write.parquet(f"{tmp_path}/docs")
+    found = language.identify(spark.read.parquet(f"{tmp_path}/docs"), model).where("language.lang_pred <> 'und'")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and found.count() == 1
+
+
 def test_quality_on_held_out_texts(spark):
     good = sentences("en", 300, 3)
     junk = [t.upper().replace(" ", "!! ") if k % 2 else t.replace(" ", " | ") for k, t in enumerate(sentences("en", 300, 4))]
